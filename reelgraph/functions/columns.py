@@ -75,7 +75,7 @@ def movie_year_key(movie_id: str | Column, year_text: str | Column) -> Column:
 def valid_iso_date(date_text: str | Column) -> Column:
     """The date when the text is a real calendar date written exactly YYYY-MM-DD, else null."""
     t = col(date_text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def utc_midnight_micros(day: str | Column) -> Column:

@@ -306,109 +306,91 @@ def _power_iteration(
     restart: dict[int, float] | None,
     tol: float,
     max_iter: int,
-    checkpoint_every: int,
+    stretch: int,
 ) -> DataFrame:
-    """Power iteration for PageRank with dangling rank redistributed.
+    """PageRank whose dangling rank returns along the teleport vector ``r``.
 
-    ``restart=None`` is the uniform (textbook) teleport over all n vertices;
-    otherwise teleport and dangling rank go to the given restart vector. Stops
-    when the largest relative change of a rank falls below ``tol``.
+    ``restart=None`` teleports uniformly over all n vertices; otherwise to the
+    given restart vector. When dangling rank follows the teleport vector, the
+    ranks are the solution of ``x = (1-d) r + d * sum(x(u) / out(u))``,
+    normalised to sum 1, so the loop needs no per-round global sum.
+
+    Rounds run in stretches of ``stretch`` without an action; after each
+    stretch the state is checkpointed and the largest relative change over
+    the stretch is measured. It stops when that change is below ``tol``,
+    which bounds the change of any later round.
     """
     spark = edges.sparkSession
     verts = vertex_ids(edges)
     if restart:
         seeds_df = spark.createDataFrame([(int(k), float(v)) for k, v in restart.items()], "id BIGINT, r DOUBLE")
-        verts = verts.union(seeds_df.select("id")).distinct()
-    deg = out_degrees(edges)
-    verts = verts.join(deg, "id", "left").select(
-        "id", F.coalesce(F.col("out_degree"), F.lit(0)).alias("out_degree")
-    )
-    if restart:
-        verts = verts.join(F.broadcast(seeds_df), "id", "left").withColumn("r", F.coalesce(F.col("r"), F.lit(0.0)))
-    n = verts.count()
-    if n == 0:
-        return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
-    if not restart:
-        verts = verts.withColumn("r", F.lit(1.0 / n))
-    verts = verts.repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+        verts = verts.unionByName(seeds_df.select("id")).distinct().join(seeds_df, "id", "left")
+        verts = verts.select("id", F.coalesce(F.col("r"), F.lit(0.0)).alias("r"))
+        x = verts.select("id", "r", F.col("r").alias("x"))
+    else:
+        n = verts.count()
+        if n == 0:
+            return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
+        x = verts.select("id", F.lit(1.0 / n).alias("r"), F.lit(1.0 / n).alias("x"))
+    x = cut_lineage(x.repartition("id"))
+    base = x.select("id", (F.lit(1.0 - damping) * F.col("r")).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     w = partitioned_edges(edge_weights(edges))
-    start = F.col("r") if restart else F.lit(1.0 / n)
-    ranks = cut_lineage(verts.select("id", "out_degree", "r", start.alias("rank")))
-    dangling = ranks.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    previous = []
+    done = 0
     try:
-        for i in range(1, max_iter + 1):
-            msgs = (
-                w.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("w")).alias("msg"))
-            )
-            nxt = ranks.join(msgs, "id", "left").select(
-                "id",
-                "out_degree",
-                "r",
-                (
-                    F.lit(1.0 - damping) * F.col("r")
-                    + F.lit(damping) * (F.coalesce(F.col("msg"), F.lit(0.0)) + F.col("r") * F.lit(float(dangling)))
-                ).alias("rank"),
-                F.col("rank").alias("prev"),
+        while done < max_iter:
+            start = x
+            for _ in range(min(stretch, max_iter - done)):
+                # Each round reads the previous state once, so the plan of a
+                # stretch grows linearly with its length.
+                msgs = w.join(x.select(F.col("id").alias("src"), "x"), "src").select(
+                    F.col("dst").alias("id"), (F.lit(damping) * F.col("x") * F.col("w")).alias("c")
+                )
+                x = base.unionByName(msgs).groupBy("id").agg(F.sum("c").alias("x"))
+                done += 1
+            x = cut_lineage(x)
+            delta = (
+                x.join(start.select("id", F.col("x").alias("prev")), "id", "left")
+                .agg(F.max(F.when(F.col("x") > 0, F.abs(F.col("x") - F.coalesce(F.col("prev"), F.lit(0.0))) / F.col("x"))))
+                .first()[0]
             )
-            if i % checkpoint_every == 0:
-                nxt = cut_lineage(nxt)
-            else:
-                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-                previous.append(nxt)
-            stats = nxt.agg(
-                F.max(
-                    F.when(F.col("rank") > 0, F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))
-                ).alias("delta"),
-                F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling"),
-            ).first()
-            ranks = nxt.drop("prev")
-            dangling = stats["dangling"] or 0.0
-            while len(previous) > 2:
-                previous.pop(0).unpersist()
-            if stats["delta"] is not None and stats["delta"] < tol:
+            if delta is None or delta < tol:
                 break
-        result = cut_lineage(ranks.select("id", "rank"))
+        total = x.select(F.sum("x")).scalar()
+        result = cut_lineage(x.select("id", (F.col("x") / total).alias("rank")))
     finally:
-        for p in previous:
-            p.unpersist()
         w.unpersist()
-        verts.unpersist()
+        base.unpersist()
     return result
 
 
 def standard_pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300, checkpoint_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 400, stretch: int = 10
 ) -> DataFrame:
     """Textbook PageRank: uniform teleport over all vertices, rank of vertices
     without outgoing edges spread evenly, ranks summing to 1."""
-    return _power_iteration(edges, damping, None, tol, max_iter, checkpoint_every)
+    return _power_iteration(edges, damping, None, tol, max_iter, stretch)
 
 
 def personalized_pagerank(
     edges: DataFrame,
     seeds: Sequence[int],
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 300,
-    checkpoint_every: int = 5,
+    tol: float = 1e-8,
+    max_iter: int = 400,
+    stretch: int = 10,
     min_rank: float = 1e-12,
 ) -> DataFrame:
     """PageRank restarting at the seeds (equal shares); dangling rank also
     returns to the seeds. Rows with rank above ``min_rank``."""
     seeds = sorted({int(s) for s in seeds})
     restart = {s: 1.0 / len(seeds) for s in seeds}
-    return _power_iteration(edges, damping, restart, tol, max_iter, checkpoint_every).where(
-        F.col("rank") > min_rank
-    )
+    return _power_iteration(edges, damping, restart, tol, max_iter, stretch).where(F.col("rank") > min_rank)
 
 
 # --- connected components --------------------------------------------------------------
 
 def _fingerprint(pairs: DataFrame) -> tuple:
-    row = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b")).alias("h")).first()
+    row = pairs.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")).first()
     return (row["n"], row["h"])
 
 

@@ -153,12 +153,14 @@ def ranked_movies_with_sums(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-RANKED_ORDER = [F.col("avg_rating").desc(), F.col("movie_id").asc(), F.col("label").asc()]
+def ranked_order() -> list:
+    """Best mean first, then movie id, then label."""
+    return [F.col("avg_rating").desc(), F.col("movie_id").asc(), F.col("label").asc()]
 
 
 def ranked_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rated movie joined to each of its catalogue rows, best mean first."""
-    return ranked_movies_with_sums(ratings, movies).select("movie_id", "label", "avg_rating").orderBy(*RANKED_ORDER)
+    return ranked_movies_with_sums(ratings, movies).select("movie_id", "label", "avg_rating").orderBy(*ranked_order())
 
 
 RANKED_MOVIES_SQL = """
@@ -217,11 +219,13 @@ def top_title_groups(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return groups.withColumn("avg_rating", F.col("total") / F.col("n")).where(F.col("avg_rating") > 0)
 
 
-TOP_TITLES_ORDER = [F.col("avg_rating").desc(), F.col("year").asc(), F.col("title").asc_nulls_first()]
+def top_titles_order() -> list:
+    """Best mean first, then year, then stored title by code point."""
+    return [F.col("avg_rating").desc(), F.col("year").asc(), F.col("title").asc_nulls_first()]
 
 
 def top_titles_with_sums(ratings: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
-    best = top_k(top_title_groups(ratings, movies), TOP_TITLES_ORDER, k)
+    best = top_k(top_title_groups(ratings, movies), top_titles_order(), k)
     return best.select(
         "year", title_with_year("title", "year").alias("title"), "avg_rating", "total", "n",
         F.col("title").alias("stored_title"),
