@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.plans import approx, catalogue, graphs, ratings, reports
+from reelgraph.plans import activity, approx, catalogue, graphs, ratings, reports
+from reelgraph.session import new_state_dir
 from reelgraph.sources import tables, text
+from reelgraph.streaming import feeds
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,3 +322,65 @@ SELECT m.movie_id, m.year, m.title, count(r.movie_id) AS rating_rows, avg(r.rati
 FROM movies m LEFT JOIN ratings r ON r.movie_id = m.movie_id
 GROUP BY m.movie_id, m.year, m.title
 """
+
+
+# --- streams ------------------------------------------------------------------------------------------
+# Each streaming job reads the whole table as a file stream, runs until every
+# file present has been processed, and returns the resulting sink table. Its
+# checkpoint and sink live in a fresh folder under the checkpoint folder.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_state_dir(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def _ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.rating_stream(spark, tables.table_path(folder, "ratings"))
+
+
+def streaming_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "streaming-review-counts")
+    feeds.review_counts_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return feeds.read_review_counts(spark, sink)
+
+
+def streaming_dedup_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "streaming-dedup-ratings")
+    feeds.dedup_ratings_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return feeds.read_dedup_ratings(spark, sink)
+
+
+def streaming_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "streaming-latest-ratings")
+    feeds.latest_ratings_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return feeds.read_latest_ratings(spark, sink)
+
+
+def daily_rating_windows(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "daily-rating-windows")
+    feeds.daily_windows_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return feeds.read_daily_windows(spark, sink)
+
+
+def hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "hourly-arrivals")
+    feeds.hourly_arrivals_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return feeds.read_hourly_arrivals(spark, sink)
+
+
+def trending_movies_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "trending-movies-weekly")
+    feeds.day_movie_counts_query(_ratings_stream(spark, folder), sink, checkpoint).awaitTermination()
+    return activity.trending_movies_weekly(feeds.read_day_movie_counts(spark, sink))
+
+
+def stream_load_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_state_dir(spark, "stream-load-ratings")
+    lines = feeds.line_stream(spark, tables.table_path(folder, "rating_lines"))
+    feeds.load_ratings_query(lines, f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return feeds.read_loaded_ratings(spark, f"{root}/ratings", f"{root}/quarantine")
+
+
+def rater_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rater_sessions(_ratings(spark, folder))

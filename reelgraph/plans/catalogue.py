@@ -174,21 +174,21 @@ SELECT movie_id, year, title, copies FROM (
 # --- duplicate_title_groups -----------------------------------------------------------
 
 @pandas_udf(StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (Spark has no built-in normaliser)."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+def normalised_title(title: pd.Series) -> pd.Series:
+    """Title for duplicate matching: Unicode NFC, outer white space removed,
+    inner white-space runs made one space, lower case. Runs in Python
+    because Spark has no Unicode normaliser."""
 
+    def norm(s):
+        return " ".join(unicodedata.normalize("NFC", s).split()).lower() if isinstance(s, str) else None
 
-def normalised_title(title) -> F.Column:
-    """NFC, trimmed, inner white-space runs collapsed to one space, lower case."""
-    collapsed = F.regexp_replace(nfc(title), r"\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+    return title.map(norm)
 
 
 def duplicate_title_groups(movies: DataFrame) -> DataFrame:
     """(year, normalised title) pairs held by two or more distinct movie ids."""
     ids = (
-        movies.select("year", normalised_title(F.col("title")).alias("norm_title"), "movie_id")
+        movies.select("year", normalised_title("title").alias("norm_title"), "movie_id")
         .where(F.col("norm_title").isNotNull() & (F.col("norm_title") != ""))
         .distinct()
     )

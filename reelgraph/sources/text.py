@@ -209,3 +209,57 @@ def split_valid_and_quarantine(parsed: DataFrame, typed_cols: list[str]) -> tupl
     valid = parsed.where(F.col("error").isNull()).select(*typed_cols)
     bad = parsed.where(F.col("error").isNotNull()).select("path", "line_no", "line", F.col("error").alias("reason"))
     return valid, bad
+
+
+# --- the same parsing stated as SQL over the views of delivered lines -----------------
+
+_INT_RE = "'[+-]?[0-9]+'"
+_DEC_RE = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+
+def _num_sql(field: str, typ: str, pattern: str = _INT_RE) -> str:
+    return f"CASE WHEN regexp_full_match(trim({field}), {pattern}) THEN TRY_CAST(trim({field}) AS {typ}) END"
+
+
+LOAD_RATINGS_SQL = f"""
+WITH f AS (SELECT path, line_no,
+                  string_split(regexp_replace(regexp_replace(line, '\\r$', ''), ',+$', ''), ',') AS a
+           FROM rating_lines),
+p AS (SELECT path, line_no, len(a) AS n,
+             {_num_sql("a[1]", "BIGINT")} AS movie_id, {_num_sql("a[2]", "BIGINT")} AS user_id,
+             {_num_sql("a[3]", "DOUBLE", _DEC_RE)} AS rating, trim(a[4]) AS rating_date FROM f)
+SELECT path, line_no, movie_id, user_id, rating, rating_date,
+       CASE WHEN n < 4 THEN 'short'
+            WHEN movie_id IS NULL OR user_id IS NULL OR rating IS NULL THEN 'bad_number' END AS error
+FROM p
+"""
+
+LOAD_DELIMITED_RATINGS_SQL = f"""
+WITH l AS (SELECT path, line_no, regexp_replace(line, '\\r$', '') AS t FROM rating_lines),
+f AS (SELECT path, line_no, string_split(t, ',') AS a FROM l WHERE t <> '')
+SELECT path, line_no, {_num_sql("a[1]", "BIGINT")} AS movie_id, {_num_sql("a[2]", "BIGINT")} AS user_id,
+       {_num_sql("a[3]", "DOUBLE", _DEC_RE)} AS rating, a[4] AS rating_date
+FROM f
+"""
+
+LOAD_FOLLOWS_SQL = f"""
+WITH f AS (SELECT path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS a FROM follow_lines),
+p AS (SELECT path, line_no, len(list_filter(a, lambda x: x <> '')) AS n,
+             {_num_sql("a[1]", "BIGINT")} AS user_id, {_num_sql("a[2]", "BIGINT")} AS follower_id FROM f)
+SELECT path, line_no, user_id, follower_id,
+       CASE WHEN n < 2 THEN 'short' WHEN user_id IS NULL OR follower_id IS NULL THEN 'bad_number' END AS error
+FROM p
+"""
+
+LOAD_MOVIES_SQL = f"""
+WITH l AS (SELECT path, line_no, regexp_replace(line, '\\r$', '') AS t FROM movie_lines),
+p AS (SELECT path, line_no, len(string_split(t, ',')) AS parts, split_part(t, ',', 1) AS f1,
+             CASE WHEN len(string_split(t, ',')) >= 2 THEN split_part(t, ',', 2) END AS f2,
+             CASE WHEN len(string_split(t, ',')) >= 3 THEN regexp_extract(t, '^[^,]*,[^,]*,(.*)$', 1) END AS title
+      FROM l),
+q AS (SELECT *, {_num_sql("f1", "BIGINT")} AS movie_id, {_num_sql("f2", "INTEGER")} AS y FROM p)
+SELECT path, line_no, movie_id, CASE WHEN f2 <> 'NULL' THEN y END AS year, title,
+       CASE WHEN parts < 3 THEN 'short' WHEN movie_id IS NULL THEN 'bad_id'
+            WHEN NOT (f2 = 'NULL' OR y IS NOT NULL) THEN 'bad_year' END AS error
+FROM q
+"""

@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import catalogue, graphs, ratings, reports
+from reelgraph.plans import activity, catalogue, graphs, ratings, reports
+from reelgraph.sources import text
+from reelgraph.streaming import feeds
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -54,6 +56,18 @@ CASES = {
     "mutual_follows": graphs.MUTUAL_FOLLOWS_SQL,
     "follow_suggestions": graphs.FOLLOW_SUGGESTIONS_SQL,
     "triangle_counts": graphs.TRIANGLE_COUNTS_SQL,
+    "load_ratings": text.LOAD_RATINGS_SQL,
+    "load_movies": text.LOAD_MOVIES_SQL,
+    "load_follows": text.LOAD_FOLLOWS_SQL,
+    "load_delimited_ratings": text.LOAD_DELIMITED_RATINGS_SQL,
+    "rater_sessions": activity.RATER_SESSIONS_SQL,
+    "trending_movies_weekly": activity.TRENDING_MOVIES_WEEKLY_SQL,
+    "daily_rating_windows": feeds.DAILY_RATING_WINDOWS_SQL,
+    "hourly_arrivals": feeds.HOURLY_ARRIVALS_SQL,
+    "streaming_review_counts": ratings.REVIEW_COUNTS_SQL,
+    "streaming_dedup_ratings": catalogue.DEDUP_RATINGS_SQL,
+    "streaming_latest_ratings": catalogue.LATEST_RATINGS_SQL,
+    "stream_load_ratings": text.LOAD_RATINGS_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
