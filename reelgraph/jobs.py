@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.plans import activity, approx, catalogue, graphs, ratings, reports
+from reelgraph.plans import activity, approx, catalogue, graphs, learned, ratings, reports
 from reelgraph.session import new_state_dir
 from reelgraph.sources import tables, text
 from reelgraph.streaming import feeds
@@ -307,6 +307,30 @@ def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.approx_two_hop_reach(_follows(spark, folder))
 
 
+# --- learned rating models ---------------------------------------------------------
+
+def rating_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of the factor model; the fitted model is saved in a
+    fresh folder under the checkpoint folder and read back before scoring."""
+    return learned.rating_factorization(_ratings(spark, folder), new_state_dir(spark, "rating-model"))
+
+
+def rating_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.rating_model_report(_ratings(spark, folder))
+
+
+def rating_prediction_eval(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.rating_prediction_eval(_ratings(spark, folder))
+
+
+def movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.movie_recommendations(_ratings(spark, folder), _movies(spark, folder))
+
+
+def similar_movies_learned(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.similar_movies_learned(_ratings(spark, folder))
+
+
 # --- SQL ---------------------------------------------------------------------------------------------
 
 def sql_over_views(spark: SparkSession, folder: str, statement: str | None = None) -> DataFrame:
