@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.plans import activity, approx, catalogue, graphs, learned, ratings, reports
+from reelgraph.plans import activity, approx, catalogue, graphs, learned, links, ratings, reports
 from reelgraph.session import new_state_dir
 from reelgraph.sources import tables, text
 from reelgraph.streaming import feeds
@@ -331,6 +331,14 @@ def similar_movies_learned(spark: SparkSession, folder: str) -> DataFrame:
     return learned.similar_movies_learned(_ratings(spark, folder))
 
 
+def follow_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return links.follow_link_prediction(_follows(spark, folder))
+
+
+def follow_link_report(spark: SparkSession, folder: str) -> DataFrame:
+    return links.follow_link_report(_follows(spark, folder))
+
+
 # --- SQL ---------------------------------------------------------------------------------------------
 
 def sql_over_views(spark: SparkSession, folder: str, statement: str | None = None) -> DataFrame:
