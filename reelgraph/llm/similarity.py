@@ -2,9 +2,10 @@
 
 Shared by the operators that look for near copies. An item is a number with a
 text; items whose signatures agree in a band are compared with the smallest item
-of that bucket rather than with each other, and those it doesn't match are
-compared among themselves in the next round. A bucket of n near copies so costs
-n comparisons, and no text leaves its bucket uncompared.
+of that bucket rather than with each other. Those it doesn't match are compared
+among themselves: again with the smallest while the bucket is large, then
+directly. A bucket of n near copies so costs n comparisons, and no text leaves
+its bucket uncompared.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.llm.staging import stage_table
-from reelgraph.operators.graph import weakly_connected_components
 
+#: Items of one bucket that a task compares with each other.
+SMALL_BUCKET = 100
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,6 +67,28 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingles: Callable[[str],
     return with_texts.select("id", "rep", "a", "b").mapInArrow(check, "id bigint, rep bigint")
 
 
+def _small_bucket_pairs(rest: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
+    """Similar ``(id, rep)`` pairs within buckets of at most ``SMALL_BUCKET`` items."""
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        ids = bucket.column("id").to_numpy()
+        sets = [shingles(t) for t in bucket.column("text").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        names, places = np.unique(np.concatenate(sets), return_inverse=True)
+        # Only shingles that two items share count; one row of marks for each item.
+        shared = np.bincount(places) > 1
+        column, keep = (np.cumsum(shared) - 1)[places], shared[places]
+        marks = np.zeros((len(ids), shared.sum()), np.float32)
+        marks[np.repeat(np.arange(len(ids)), sizes)[keep], column[keep]] = 1
+        common = marks @ marks.T
+        similar = common >= threshold * (sizes[:, None] + sizes - common)
+        i, j = np.nonzero(similar & (ids[:, None] > ids))
+        return pa.table({"id": ids[i], "rep": ids[j]})
+
+    with_texts = rest.join(texts, "id").select("band", "id", "text")
+    return with_texts.groupBy("band").applyInArrow(compare, "id bigint, rep bigint").distinct()
+
+
 def similar_links(
     banded: DataFrame,
     fetch_texts: Callable[[DataFrame], DataFrame],
@@ -89,12 +113,45 @@ def similar_links(
         rest = stage_table(
             candidates.where("id != rep").join(found, ["id", "rep"], "left_anti").select("id", "band"), "unmatched"
         )
+        sizes = rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        if sizes.where(F.col("n") > SMALL_BUCKET).isEmpty():
+            last = _small_bucket_pairs(rest.join(sizes, "band"), texts, shingles, threshold)
+            return links.union(stage_table(last, "links"))
         candidates = stage_table(rest.join(heads(rest), "band"), "candidates")
-        if candidates.isEmpty():
-            return links
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the links of one partition: each item with the smallest one it is linked to."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        top = x
+        while parent.setdefault(top, top) != top:
+            top = parent[top]
+        while parent[x] != top:
+            parent[x], x = top, parent[x]
+        return top
+
+    for batch in batches:
+        for a, b in zip(batch.column("id").to_pylist(), batch.column("rep").to_pylist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    rows = [(x, root(x)) for x in parent]
+    rows = [(x, r) for x, r in rows if x != r]
+    yield pa.record_batch([pa.array([x for x, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.int64())], ["id", "rep"])
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for linked items: the smallest id of their component."""
-    found = weakly_connected_components(links.select(F.col("id").alias("src"), F.col("rep").alias("dst")))
-    return found.select("id", "component")
+    """``(id, component)`` for linked items other than the smallest of their component, which names it.
+
+    Every round brings all links of an item into one partition and joins what is
+    linked there. It ends when all links lead straight to an item that is the
+    smallest of its component.
+    """
+    links = links.select("id", "rep")
+    while True:
+        both = links.union(links.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
+        links = stage_table(both.repartition("id").mapInArrow(_local_roots, "id bigint, rep bigint").distinct(), "roots")
+        ends = links.select("id", "rep").union(links.select(F.col("rep").alias("id"), F.col("rep")).distinct())
+        if ends.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a != b").isEmpty():
+            return links.withColumnRenamed("rep", "component")

@@ -29,6 +29,8 @@ MOST_LABELLED = 20_000
 #: Lengths of learned word stems, and how sure their link with toxic texts must be (in nats).
 STEM_CHARS = range(4, 10)
 LEAST_EVIDENCE = 12.0
+#: Share of the texts with a stem that must be toxic, and of the toxic texts that must have it.
+LEAST_RATE, LEAST_SHARE = 0.9, 0.01
 MOST_STEMS = 20_000
 COUNTED_STEMS = 300_000
 
@@ -133,12 +135,13 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_toxicity(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel:
     """Learn stems and curve from ``doc_id, text, toxic`` rows.
 
-    At most about ``most`` rows are used, drawn by a hash of their id. Without
+    At most about ``most`` rows are used, drawn by a hash of their id; equal texts
+    count once, or the words of a text with many copies would stand out. Without
     labels of both kinds the lexicon is empty and every text scores low.
     """
     labelled = labelled.where("toxic is not null and text is not null").select("doc_id", "text", "toxic")
     share = min(1.0, most / max(labelled.count(), 1))
-    rows = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).persist()
+    rows = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["text"]).persist()
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("toxic").cast("bigint")).alias("toxic")).first()
     n, bad = counts["n"], counts["toxic"] or 0
     if not 0 < bad < n:
@@ -151,7 +154,7 @@ def fit_toxicity(labelled: DataFrame, most: int = MOST_LABELLED) -> ToxicityMode
     stems = (
         rows.select("text", "toxic").mapInArrow(_count_stems, "stem string, toxic bigint, seen bigint")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-        .where((F.col("toxic") > 0) & (rate > base)).where((evidence >= LEAST_EVIDENCE) & (rate > 0.5))
+        .where((F.col("toxic") > 0) & (rate > base)).where((evidence >= LEAST_EVIDENCE) & (rate >= LEAST_RATE) & (F.col("toxic") >= LEAST_SHARE * bad))
         .orderBy(evidence.desc(), "stem").limit(MOST_STEMS).collect()
     )
     odds = lambda t, s: math.log((t + 0.5) / (s - t + 0.5) * (n - bad) / bad)
