@@ -54,7 +54,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and the verdict of the quality rules."""
-    return outliers.quality_verdicts(read_table(spark, folder, "documents")).drop("lang", "source", "n_chars")
+    return outliers.quality_verdicts(read_table(spark, folder, "documents"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

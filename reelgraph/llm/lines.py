@@ -119,17 +119,20 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``n_lines``, ``n_dropped``.
 
-    Other columns stay as they are; null and empty texts stay, and so do rows
+    Other columns stay as they are, but for earlier ones of these two names; null and empty texts stay, and so do rows
     without an id. A text whose lines all go becomes empty. Rows that repeat an
     id lose the same lines.
     """
     gone = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("gone").alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"].cast("bigint") == gone["_doc"], "left")
-    lines = F.split("text", "\n")
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    return joined.withColumns({
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
-        "n_dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left),
-    }).drop("_doc", "_gone")
+    gone = gone.withColumnRenamed("doc_id", "of")
+    joined = docs.join(gone, docs["doc_id"].cast("bigint") == gone["of"], "left")
+    text, numbers = docs["text"], gone["gone"]
+    lines = F.split(text, "\n")
+    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(numbers, i)), "\n")
+    new = {
+        "text": F.when(numbers.isNull(), text).otherwise(left),
+        "n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)),
+        "n_dropped": F.when(numbers.isNull(), 0).otherwise(F.size(numbers)),
+    }
+    kept = [new["text"].alias(c) if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*kept, *[new[c].alias(c) for c in ("n_lines", "n_dropped")])

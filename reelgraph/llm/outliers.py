@@ -139,16 +139,16 @@ def robust_estimates(rows: DataFrame, key: str, names: list[str] = STATISTICS, r
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """``docs`` with its text statistics and ``kept``.
+    """Text statistics and verdict of every row of ``docs``.
 
+    Returns ``doc_id``, the counts of ``text_statistics``, ``distance`` and ``kept``.
     A document that fails the base rule is not kept; any other is kept unless
     its statistics lie beyond ``cutoff`` from the robust centre of its language
     and source. A null language or source is a group of its own. Repeated rows
     are judged alike; an empty table gives no rows.
     """
-    carried = [c for c in docs.columns if c != "text"]
-    groups = {"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))}
-    counted = stage_table(text_statistics(docs.withColumns(groups)).drop("text"), "text-statistics")
+    grouped = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("_lang"), F.coalesce("source", F.lit("")).alias("_source"))
+    counted = stage_table(text_statistics(grouped).drop("text"), "text-statistics")
     # Each row counts in its own group and in that of its whole language, which has no source.
     both = F.explode(F.array(F.col("_source"), F.lit(None).cast("string"))).alias("_of")
     rows = counted.where("not base_failed").select("_lang", both, *STATISTICS).select(
@@ -161,11 +161,11 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     whole = named.where(F.col("_source").isNull()).select("_lang", F.col("_used").alias("_whole"))
     judged = counted.join(whole, "_lang", "left").join(own, ["_lang", "_source"], "left")
     judged = judged.withColumn("_used", F.coalesce("_own", "_whole"))
-    judged = judged.select(*carried, *_COUNTS, "base_failed", *STATISTICS, *[F.col("_used")[c].alias(c) for c in estimate])
+    judged = judged.select("doc_id", *_COUNTS, "base_failed", *STATISTICS, *[F.col("_used")[c].alias(c) for c in estimate])
     distance = F.coalesce(_distance(STATISTICS), F.lit(0.0))
     return judged.withColumn("distance", distance).withColumn(
         "kept", ~F.col("base_failed") & (F.col("distance") <= cutoff)
-    ).select(*carried, *_COUNTS, "base_failed", "distance", "kept")
+    ).select("doc_id", *_COUNTS, "base_failed", "distance", "kept")
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
