@@ -17,7 +17,7 @@ import re
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ CUT = re.compile(r" (?=\S)")
 UNCLEAR_SPACE = re.compile(r" (?:\s|\Z)")
 
 LEXICON_WORDS = 50_000
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 COUNTED_WORDS = 200_000
 
 
@@ -61,34 +61,46 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: bytes(letters[c] for c in t) for t, i in ids.items() if t not in self.special}
         self.tokens |= {i: t.encode() for t, i in self.special.items()}
-        self.of_byte = [0] * 256
+        self.of_byte = np.zeros(256, np.int64)
         for letter, b in letters.items():
             self.of_byte[b] = ids[letter]
-        self.merges = {}
+        merges = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+            merges[ids[a] << 32 | ids[b]] = (rank, ids[a + b])
+        self.pairs = np.array(sorted(merges) or [-1], np.int64)
+        self.ranks, self.merged = np.array([merges.get(p, (0, 0)) for p in self.pairs.tolist()], np.int64).T
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, word: bytes) -> list[int]:
-        """The word's ids: the pair of lowest rank is joined until none is left."""
-        parts = [self.of_byte[b] for b in word]
-        known, none = self.merges.get, (1 << 60, 0)
-        while len(parts) > 1:
-            pairs = list(zip(parts, parts[1:]))
-            rank, new = min(known(p, none) for p in pairs)
-            if rank == none[0]:
-                break
-            out, i, last = [], 0, len(pairs)
-            while i <= last:
-                if i < last and known(pairs[i], none)[0] == rank:
-                    out.append(new)
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
-        return parts
+    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """Each word's ids: its pair of lowest rank is joined until no pair is known.
+
+        All words take a step at once, over one flat list of their parts.
+        """
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        parts, none = self.of_byte[np.frombuffer(b"".join(words), np.uint8)], np.iinfo(np.int64).max
+        done_parts, done_owner = [], []
+        while len(parts):
+            key = parts << 32 | np.append(parts[1:], 0)
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            inside = np.append(owner[1:] == owner[:-1], False)
+            rank = np.where(inside & (self.pairs[at] == key), self.ranks[at], none)
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(parts))))
+            over = best == none
+            done_parts.append(parts[over])
+            done_owner.append(owner[over])
+            # Of overlapping equal pairs, as in "aaa", every second one is joined.
+            hit, place = (rank == best) & ~over, np.arange(len(parts))
+            begins = hit & ~np.append(False, hit[:-1])
+            hit &= (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
+            parts = np.where(hit, self.merged[at], parts)
+            left = ~over & ~np.append(False, hit[:-1])
+            parts, owner = parts[left], owner[left]
+        owner = np.concatenate([*done_owner, np.zeros(0, np.int64)])
+        order = np.argsort(owner, kind="stable")
+        flat = np.concatenate([*done_parts, np.zeros(0, np.int64)])[order].astype("<u4")
+        return np.split(flat, np.cumsum(np.bincount(owner, minlength=len(words)))[:-1]) if words else []
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", errors="replace")
@@ -96,7 +108,7 @@ class Vocabulary:
 
 # --- the lexicon ----------------------------------------------------------------------
 
-def compile_lexicon(outputs: dict[bytes, list[int]]) -> np.ndarray:
+def compile_lexicon(outputs: dict[bytes, Sequence[int]]) -> np.ndarray:
     """The words as a minimal acyclic automaton, in one int32 array.
 
     Words are added in byte order; once a state can get no more words, it is
@@ -198,13 +210,12 @@ class Encoder:
             parts[piece] = [w for run in runs for w in ([run] if run in special else WORD.findall(run))]
         words = list({w for ws in parts.values() for w in ws})
         raw = [w.encode("utf-8") for w in words]
-        ids, offsets, codes = self.lexicon.ids, self.lexicon.offsets, {}
-        for word, b, n in zip(words, raw, self.lexicon.find(raw).tolist()):
-            if word in special:
-                code = [special[word]]
-            else:
-                code = ids[offsets[n] : offsets[n + 1]] if n >= 0 else self.vocabulary.merge(b)
-            codes[word] = np.asarray(code, "<u4").tobytes()
+        ids, offsets, found = self.lexicon.ids, self.lexicon.offsets, self.lexicon.find(raw).tolist()
+        codes = {w: ids[offsets[n] : offsets[n + 1]].tobytes() for w, n in zip(words, found) if n >= 0}
+        unseen = [i for i, n in enumerate(found) if n < 0]
+        for i, code in zip(unseen, self.vocabulary.merge([raw[i] for i in unseen])):
+            codes[words[i]] = code.tobytes()
+        codes |= {w: np.array(i, "<u4").tobytes() for w, i in special.items()}
         for piece, ws in parts.items():
             self.memo[piece] = b"".join([codes[w] for w in ws])
 
@@ -229,10 +240,10 @@ def worker_encoder(vocabulary_file: str, lexicon_file: str) -> Encoder:
     return Encoder(vocabulary, Lexicon(np.load(SparkFiles.get(lexicon_file), mmap_mode="r")))
 
 
-def ship_encoder(spark, tokenizer_file: str, words: Iterable[str] | None = None) -> tuple[str, str]:
+def ship_encoder(spark, tokenizer_file: str, words: Iterable[str] | None = None) -> tuple[tuple[str, str], int]:
     """Compile a lexicon of ``words`` (unset: the vocabulary's own tokens) and send it
     with the vocabulary to the executors, also to those that start later. Returns
-    the two names that ``worker_encoder`` takes."""
+    the two names that ``worker_encoder`` takes, and the largest token id."""
     with open(tokenizer_file, encoding="utf-8") as f:
         text = f.read()
     vocabulary = Vocabulary(text)
@@ -245,10 +256,11 @@ def ship_encoder(spark, tokenizer_file: str, words: Iterable[str] | None = None)
     names = f"vocabulary-{tag}.json", f"lexicon-{tag}.npy"
     with open(os.path.join(folder, names[0]), "w", encoding="utf-8") as f:
         f.write(text)
-    np.save(os.path.join(folder, names[1]), compile_lexicon({w: vocabulary.merge(w) for w in raw}))
+    known = sorted(raw)
+    np.save(os.path.join(folder, names[1]), compile_lexicon(dict(zip(known, vocabulary.merge(known)))))
     for name in names:
         spark.sparkContext.addFile(os.path.join(folder, name))
-    return names
+    return names, max(vocabulary.tokens)
 
 
 # --- Spark jobs -------------------------------------------------------------------------
@@ -294,7 +306,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, lexicon_words: int =
     strings of special tokens inside a text get the special ids. Other columns
     of ``docs`` are not used.
     """
-    names = ship_encoder(docs.sparkSession, tokenizer_file, frequent_words(docs, lexicon_words))
+    names, _ = ship_encoder(docs.sparkSession, tokenizer_file, frequent_words(docs, lexicon_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(*names)

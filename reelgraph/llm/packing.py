@@ -87,15 +87,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
     of its text and one end mark; a null or empty text has the end mark alone.
     Repeated rows are packed like any others. ``sequence`` must be a power of two.
     """
-    names = ship_encoder(docs.sparkSession, tokenizer_file)
+    names, largest = ship_encoder(docs.sparkSession, tokenizer_file)
+    width = "<u2" if largest < 1 << 16 else "<u4"  # between the steps, ids take as little room as they can
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoder, end = worker_encoder(*names), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for block, texts in text_blocks(batches, 2_000_000):
-            codes = [c + end for c in worker_encoder(*names).encode(texts)]
-            keys = hilbert_key(document_points([np.frombuffer(c, "<u4") for c in codes]))
-            yield pa.record_batch([block.column("doc_id"), pa.array(keys), pa.array(codes, pa.binary())], ["doc_id", "place", "ids"])
+            codes = [np.frombuffer(c + end, "<u4") for c in encoder.encode(texts)]
+            keys = hilbert_key(document_points(codes))
+            stored = pa.array([c.astype(width).tobytes() for c in codes], pa.binary())
+            yield pa.record_batch([block.column("doc_id"), pa.array(keys), stored], ["doc_id", "place", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lay out one range of the curve; only the documents of an unfinished sequence are held."""
@@ -105,11 +107,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
             nonlocal at, waiting, held
             rows, i, begin, kept = [], 0, 0, []
             for doc_id, ids, start in waiting:
-                size, left = len(ids) // 4, start
+                size, left = len(ids), start
                 while left < size and i < len(ends):
                     n = min(size - left, int(ends[i]) - begin)
                     offset = begin - (int(ends[i - 1]) if i else 0)
-                    rows.append((doc_id, left, n, ids[left * 4 : (left + n) * 4], size, base + at + i, offset))
+                    rows.append((doc_id, left, n, ids[left : left + n].astype("<u4").tobytes(), size, base + at + i, offset))
                     left, begin = left + n, begin + n
                     i += begin == ends[i]
                 if left < size:
@@ -126,8 +128,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
                 ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
             ])
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                ids = np.frombuffer(ids, width)
                 waiting.append((doc_id, ids, 0))
-                held += len(ids) // 4
+                held += len(ids)
                 if held >= 64 * sequence:
                     yield pieces(np.arange(sequence, held + 1, sequence))
         if held:

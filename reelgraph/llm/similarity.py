@@ -2,15 +2,15 @@
 
 Shared by the operators that look for near copies. An item is a number with a
 text; items whose signatures agree in a band are compared with the smallest item
-of that bucket rather than with each other. Those it doesn't match are compared
-among themselves: again with the smallest while the bucket is large, then
-directly. A bucket of n near copies so costs n comparisons, and no text leaves
-its bucket uncompared.
+of that bucket rather than with each other, so a bucket of n near copies costs n
+comparisons. Those it doesn't match meet again in narrower buckets, of items that
+agree in two bands: with the smallest while the bucket is large, then directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -102,22 +102,30 @@ def similar_links(
     """
     entries = banded.select("id", F.explode("bands").alias("band"))
     heads = lambda rows: rows.groupBy("band").agg(F.min("id").alias("rep"), F.max("id").alias("top")).where("rep < top").drop("top")
-    # As a written table, so that a bucket with very many items can be split in the join.
-    candidates = stage_table(entries.join(stage_table(heads(entries), "bucket-heads"), "band").distinct(), "candidates")
+    # Heads as a written table, so that a bucket with very many items can be split in the join.
+    meet = lambda rows: stage_table(rows.join(stage_table(heads(rows), "bucket-heads"), "band").distinct(), "candidates")
+    candidates = meet(entries)
     texts = stage_table(fetch_texts(candidates.select("id").distinct()), "candidate-texts")
-    links = None
+    links, narrowed = [], False
     while True:
         pairs = candidates.where("id != rep").select("id", "rep").distinct()
         found = stage_table(similar_pairs(pairs, texts, shingles, threshold), "links")
-        links = found if links is None else links.union(found)
+        links.append(found)
         rest = stage_table(
             candidates.where("id != rep").join(found, ["id", "rep"], "left_anti").select("id", "band"), "unmatched"
         )
+        if not narrowed:
+            # Items that share one band by chance part here: similar ones share a second band too.
+            pair = lambda b: F.xxhash64(F.least(F.col("band"), b), F.greatest(F.col("band"), b))
+            others = F.transform(F.filter("bands", lambda b: b != F.col("band")), pair)
+            both = rest.join(banded.dropDuplicates(["id"]), "id").select("id", F.explode(others).alias("band")).distinct()
+            candidates, narrowed = meet(both), True
+            continue
         sizes = rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if sizes.where(F.col("n") > SMALL_BUCKET).isEmpty():
-            last = _small_bucket_pairs(rest.join(sizes, "band"), texts, shingles, threshold)
-            return links.union(stage_table(last, "links"))
-        candidates = stage_table(rest.join(heads(rest), "band"), "candidates")
+            links.append(stage_table(_small_bucket_pairs(rest.join(sizes, "band"), texts, shingles, threshold), "links"))
+            return reduce(DataFrame.union, links)
+        candidates = meet(rest)
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ TEXTS = [
 def encoder(vocabulary):
     words = bpe.Vocabulary(open(vocabulary, encoding="utf-8").read())
     known = [b" the", b" it", b"it", b" two", b" spaces", b"12345"]
-    return bpe.Encoder(words, bpe.Lexicon(bpe.compile_lexicon({w: words.merge(w) for w in known})))
+    return bpe.Encoder(words, bpe.Lexicon(bpe.compile_lexicon(dict(zip(known, words.merge(known))))))
 
 
 def test_lexicon_finds_its_words_and_no_others():
