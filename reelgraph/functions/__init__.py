@@ -6,7 +6,6 @@ from reelgraph.functions.columns import (
     delay_days,
     exact_mean_text,
     field,
-    fill_missing,
     movie_year_key,
     parse_double,
     parse_int,
@@ -31,7 +30,6 @@ __all__ = [
     "delay_days",
     "exact_mean_text",
     "field",
-    "fill_missing",
     "movie_year_key",
     "parse_double",
     "parse_int",

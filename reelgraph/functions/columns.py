@@ -42,7 +42,7 @@ def field(arr: Column, i: int) -> Column:
 
 def strip_cr(line: str | Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col(line), "\r$", "")
+    return F.regexp_replace(col(line), r"\r\z", "")
 
 
 def parse_long(text: str | Column) -> Column:
@@ -115,10 +115,6 @@ def cut_title(title: str | Column) -> Column:
     return F.substring_index(col(title), ",", 1)
 
 
-def fill_missing(c: str | Column, default=0) -> Column:
-    return F.coalesce(col(c), F.lit(default))
-
-
 def round_half_up(x: str | Column, digits: int = 7) -> Column:
     """Round by scaling: ``floor(x * 10^d + 0.5) / 10^d`` (ties go up, not to even)."""
     scale = float(10**digits)

@@ -15,10 +15,10 @@ neighbours into one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.columns import damped_score
@@ -105,7 +105,7 @@ def bfs_distances(
 ) -> DataFrame:
     """Least number of hops from the seeds to every vertex within ``max_hops``.
 
-    A seed counts only if it has an outgoing edge. Returns ``(id, distance)``
+    A seed counts only if it has an outgoing edge, be it to itself. Returns ``(id, distance)``
     (nearest seed) or ``(seed, id, distance)`` with ``per_seed``.
 
     Round ``d`` writes the vertices first reached at distance ``d`` to
@@ -123,7 +123,7 @@ def bfs_distances(
     try:
         last = completed_rounds(spark, state_dir, max_hops)
         if last < 0:
-            start = adj.where(F.col("src").isin(seeds)).select(F.col("src").alias("id")).distinct()
+            start = edges.where(F.col("src").isin(seeds)).select(F.col("src").alias("id")).distinct()
             if per_seed:
                 start = start.withColumn("seed", F.col("id"))
             start.select(*keys, F.lit(0).cast("int").alias("distance")).write.mode("overwrite").parquet(
@@ -146,80 +146,6 @@ def bfs_distances(
     return spark.read.parquet(*[_round_path(state_dir, r) for r in range(max_hops + 1)]).select(*keys, "distance")
 
 
-# --- message passing -------------------------------------------------------------
-
-def aggregate_messages(
-    vertices: DataFrame,
-    edges: DataFrame,
-    message: Callable[[Column, Column, Column], Column],
-    merge: Callable[[Column], Column] = F.sum,
-) -> DataFrame:
-    """Evaluate ``message(src, edge, dst)`` on every edge triplet (each argument
-    a struct of that side's columns) and merge the non-null messages per
-    target: ``(id, msg)``. The merge runs as a partial aggregation."""
-    v_cols = [c for c in vertices.columns]
-    e_cols = [c for c in edges.columns]
-    s = vertices.select(F.col("id").alias("__s_id"), F.struct(*[F.col(c) for c in v_cols]).alias("__src"))
-    t = vertices.select(F.col("id").alias("__t_id"), F.struct(*[F.col(c) for c in v_cols]).alias("__dst"))
-    trip = edges.select(F.col("src"), F.col("dst"), F.struct(*[F.col(c) for c in e_cols]).alias("__edge"))
-    trip = trip.join(s, trip["src"] == s["__s_id"]).join(t, trip["dst"] == t["__t_id"])
-    msgs = trip.select(F.col("dst").alias("id"), message(F.col("__src"), F.col("__edge"), F.col("__dst")).alias("msg"))
-    return msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
-
-
-def propagate(
-    vertices: DataFrame,
-    edges: DataFrame,
-    initial_msg,
-    update: Callable[[Column, Column], dict[str, Column]],
-    message: Callable[[Column, Column, Column], Column],
-    merge: Callable[[Column], Column] = F.sum,
-    max_iter: int = 10,
-) -> DataFrame:
-    """Bulk-synchronous vertex program on tables (the Pregel model).
-
-    ``update(v, msg)`` returns new values for vertex columns, given the vertex
-    as a struct and its merged message; it first runs on every vertex with
-    ``initial_msg``. Each round sends ``message(src, edge, dst)`` along the
-    edges whose source or target was updated in the previous round, merges
-    per target and updates only the receivers. Stops after ``max_iter``
-    rounds or when no message is sent. State is checkpointed every round.
-    """
-    cols = vertices.columns
-
-    def apply(df: DataFrame, msg: Column) -> DataFrame:
-        v = F.struct(*[F.col(c) for c in cols])
-        new = update(v, msg)
-        return df.select(*[new.get(c, F.col(c)).alias(c) for c in cols])
-
-    state = cut_lineage(apply(vertices, F.lit(initial_msg)).withColumn("__active", F.lit(True)))
-    adj = partitioned_edges(edges)
-    try:
-        for _ in range(max_iter):
-            active = state.where("__active").select("id")
-            live = (
-                adj.join(active.select(F.col("id").alias("src"), F.lit(True).alias("__as")), "src", "left")
-                .join(active.select(F.col("id").alias("dst"), F.lit(True).alias("__ad")), "dst", "left")
-                .where(F.coalesce(F.col("__as"), F.lit(False)) | F.coalesce(F.col("__ad"), F.lit(False)))
-                .drop("__as", "__ad")
-            )
-            msgs = aggregate_messages(state.drop("__active"), live, message, merge)
-            if msgs.isEmpty():
-                break
-            joined = state.drop("__active").join(msgs, "id", "left")
-            received = F.col("msg").isNotNull()
-            v = F.struct(*[F.col(c) for c in cols])
-            new = update(v, F.col("msg"))
-            state = cut_lineage(
-                joined.select(
-                    *[F.when(received, new.get(c, F.col(c))).otherwise(F.col(c)).alias(c) for c in cols],
-                    received.alias("__active"),
-                )
-            )
-    finally:
-        adj.unpersist()
-    return state.drop("__active")
-
 
 # --- the project's rank variant -----------------------------------------------------
 
@@ -355,6 +281,8 @@ def _power_iteration(
             )
             if delta is None or delta < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still change after {max_iter} rounds")
         total = x.select(F.sum("x")).scalar()
         result = cut_lineage(x.select("id", (F.col("x") / total).alias("rank")))
     finally:
@@ -432,6 +360,8 @@ def weakly_connected_components(edges: DataFrame, max_iter: int = 100) -> DataFr
             if after == before:
                 break
             before = after
+        else:
+            raise RuntimeError(f"components still change after {max_iter} rounds")
         parent = both_directions(pairs).groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("m"))
         labelled = verts.join(parent, "id", "left").select(
             "id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component")

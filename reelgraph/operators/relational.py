@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,29 +136,6 @@ def top_k_per_group(
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
 
 
-def tagged_union(tables: Mapping[str, DataFrame], tag: str = "tag") -> DataFrame:
-    """Bag union of differently shaped tables with a column naming each row's origin."""
-    out = None
-    for name, t in tables.items():
-        t = t.withColumn(tag, F.lit(name))
-        out = t if out is None else out.unionByName(t, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("tagged_union needs at least one table")
-    return out
-
-
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row; nulls compare equal to nulls."""
-    return df.distinct()
-
-
-def with_copy_rank(df: DataFrame, cols: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
-    """Number the copies of every identical row 1, 2, ...; rows with ``__copy > 1``
-    are repeats of an earlier copy."""
-    w = Window.partitionBy(*[F.col(c) for c in cols]).orderBy(*[F.col(c) for c in (order or cols)])
-    return df.withColumn("__copy", F.row_number().over(w))
-
-
 def group_collect_sorted(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Each key's values as one ascending array, repeats kept.
 

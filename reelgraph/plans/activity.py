@@ -23,9 +23,7 @@ def rater_sessions(ratings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     in the session. ``session_end`` is the last row plus the gap.
     """
     rows = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "received_at")
-    # Spark's session windows are half-open, so the gap is widened by one
-    # microsecond to keep a row exactly one gap later in the session.
-    gap = f"{gap_minutes} minutes 1 microsecond"
+    gap = f"{gap_minutes} minutes"
     sessions = rows.groupBy("user_id", F.session_window("received_at", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("movie_id").alias("movies"),

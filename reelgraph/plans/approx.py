@@ -73,11 +73,14 @@ def sampled_yearly_avg(
 def stratified_rating_sample(ratings: DataFrame, k: int = 100, seed: int = 11) -> DataFrame:
     """Up to ``k`` rows per movie drawn uniformly without replacement.
 
-    Every row gets an independent uniform key; a movie's sample is its ``k``
-    smallest keys. The per-group limit is applied inside each task before the
+    A row's key is a hash of the seed, the row and the number of its copy, so the
+    same seed draws the same rows however the table is split; a movie's sample
+    is its ``k`` smallest keys. The per-group limit is applied inside each task before the
     shuffle, so the hot movie sends at most ``k`` rows per task.
     """
-    keyed = ratings.select(*RATINGS_COLUMNS).withColumn("__key", F.rand(seed))
+    copies = ratings.groupBy(*RATINGS_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    rows = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
+    keyed = rows.withColumn("__key", F.xxhash64(F.lit(seed), *RATINGS_COLUMNS, "__copy"))
     best = top_k_per_group(keyed, "movie_id", [F.col("__key").asc()], k, position="__pos")
     return best.select(*RATINGS_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.functions.columns import tsv_line
+from reelgraph.session import cut_lineage
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -37,10 +38,13 @@ def report_lines(df: DataFrame, order: Sequence[Column], line: Column, position:
 
     Positions come from a global sort followed by per-partition counts (one
     small row per partition) instead of a single-partition window, so a long
-    report is numbered in parallel.
+    report is numbered in parallel. The sorted rows are written to the
+    checkpoint folder first: both uses below must see the same partitions.
     """
     ordered = df.orderBy(*order).select(line.alias("__line"))
-    with_ids = ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    with_ids = cut_lineage(
+        ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    )
     sizes = with_ids.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
@@ -56,9 +60,3 @@ def write_report(lines: DataFrame, path: str, position: str = "position") -> Non
     lines.repartitionByRange(position).sortWithinPartitions(position).select("line").write.mode(
         "overwrite"
     ).text(path)
-
-
-def snapshot_state(state: DataFrame, path: str) -> DataFrame:
-    """Save typed state as Parquet and continue from the saved copy (short lineage)."""
-    state.write.mode("overwrite").parquet(path)
-    return state.sparkSession.read.parquet(path)

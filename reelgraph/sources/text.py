@@ -145,13 +145,13 @@ def load_movies(lines: DataFrame, strict: bool = False) -> DataFrame:
 def parse_follow_lines(lines: DataFrame) -> DataFrame:
     """Parse ``id,follower`` lines into ``user_id`` (followed) and ``follower_id``.
 
-    ``error`` is ``'short'`` with fewer than two non-empty fields,
+    ``error`` is ``'short'`` when one of the first two fields is missing or empty,
     ``'bad_number'`` when either of the first two fields is not an integer
     after trimming spaces, else null. Fields after the second are ignored.
     """
     f = F.split(strip_cr("line"), ",")
     p = lines.select("path", "line_no", "line", f.alias("__f"))
-    non_empty = F.size(F.filter(F.col("__f"), lambda x: x != F.lit("")))
+    non_empty = F.size(F.filter(F.slice("__f", 1, 2), lambda x: x != F.lit("")))
     uid = parse_long(field(F.col("__f"), 0))
     fid = parse_long(field(F.col("__f"), 1))
     return p.select(
@@ -244,7 +244,7 @@ FROM f
 
 LOAD_FOLLOWS_SQL = f"""
 WITH f AS (SELECT path, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS a FROM follow_lines),
-p AS (SELECT path, line_no, len(list_filter(a, lambda x: x <> '')) AS n,
+p AS (SELECT path, line_no, len(list_filter(a[1:2], lambda x: x <> '')) AS n,
              {_num_sql("a[1]", "BIGINT")} AS user_id, {_num_sql("a[2]", "BIGINT")} AS follower_id FROM f)
 SELECT path, line_no, user_id, follower_id,
        CASE WHEN n < 2 THEN 'short' WHEN user_id IS NULL OR follower_id IS NULL THEN 'bad_number' END AS error
