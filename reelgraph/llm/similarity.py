@@ -3,8 +3,8 @@
 Shared by the operators that look for near copies. An item is a number with a
 text; items whose signatures agree in a band are compared with the smallest item
 of that bucket rather than with each other, so a bucket of n near copies costs n
-comparisons. Those it doesn't match meet again in narrower buckets, of items that
-agree in two bands: with the smallest while the bucket is large, then directly.
+comparisons. Those that match neither it nor the smallest of the others are
+compared directly, a large bucket in random blocks that differ from band to band.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.staging import stage_table
 
-#: Items of one bucket that a task compares with each other.
-SMALL_BUCKET = 100
+#: Items of one bucket that a task compares with each other, on average.
+BLOCK = 200
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,8 +67,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingles: Callable[[str],
     return with_texts.select("id", "rep", "a", "b").mapInArrow(check, "id bigint, rep bigint")
 
 
-def _small_bucket_pairs(rest: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
-    """Similar ``(id, rep)`` pairs within buckets of at most ``SMALL_BUCKET`` items."""
+def _block_pairs(rest: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
+    """Similar ``(id, rep)`` pairs within blocks of the buckets of ``rest``."""
 
     def compare(bucket: pa.Table) -> pa.Table:
         ids = bucket.column("id").to_numpy()
@@ -85,8 +85,10 @@ def _small_bucket_pairs(rest: DataFrame, texts: DataFrame, shingles: Callable[[s
         i, j = np.nonzero(similar & (ids[:, None] > ids))
         return pa.table({"id": ids[i], "rep": ids[j]})
 
-    with_texts = rest.join(texts, "id").select("band", "id", "text")
-    return with_texts.groupBy("band").applyInArrow(compare, "id bigint, rep bigint").distinct()
+    sizes = rest.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = rest.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("id", "band"), F.col("blocks")))
+    with_texts = blocks.join(texts, "id").select("band", "block", "id", "text")
+    return with_texts.groupBy("band", "block").applyInArrow(compare, "id bigint, rep bigint").distinct()
 
 
 def similar_links(
@@ -106,26 +108,18 @@ def similar_links(
     meet = lambda rows: stage_table(rows.join(stage_table(heads(rows), "bucket-heads"), "band").distinct(), "candidates")
     candidates = meet(entries)
     texts = stage_table(fetch_texts(candidates.select("id").distinct()), "candidate-texts")
-    links, narrowed = [], False
-    while True:
+    links = []
+    for last in (False, True):
         pairs = candidates.where("id != rep").select("id", "rep").distinct()
         found = stage_table(similar_pairs(pairs, texts, shingles, threshold), "links")
         links.append(found)
         rest = stage_table(
             candidates.where("id != rep").join(found, ["id", "rep"], "left_anti").select("id", "band"), "unmatched"
         )
-        if not narrowed:
-            # Items that share one band by chance part here: similar ones share a second band too.
-            pair = lambda b: F.xxhash64(F.least(F.col("band"), b), F.greatest(F.col("band"), b))
-            others = F.transform(F.filter("bands", lambda b: b != F.col("band")), pair)
-            both = rest.join(banded.dropDuplicates(["id"]), "id").select("id", F.explode(others).alias("band")).distinct()
-            candidates, narrowed = meet(both), True
-            continue
-        sizes = rest.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        if sizes.where(F.col("n") > SMALL_BUCKET).isEmpty():
-            links.append(stage_table(_small_bucket_pairs(rest.join(sizes, "band"), texts, shingles, threshold), "links"))
-            return reduce(DataFrame.union, links)
-        candidates = meet(rest)
+        if not last:
+            candidates = meet(rest)
+    links.append(stage_table(_block_pairs(rest, texts, shingles, threshold), "links"))
+    return reduce(DataFrame.union, links)
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
