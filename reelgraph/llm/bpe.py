@@ -72,8 +72,8 @@ class Vocabulary:
         self.ranks, self.merged = np.array([merges.get(p, (0, 0)) for p in self.pairs.tolist()], np.int64).T
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Each word's ids: its pair of lowest rank is joined until no pair is known.
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, as little-endian unsigned 32-bit numbers: its pair of lowest rank is joined until no pair is known.
 
         All words take a step at once, over one flat list of their parts.
         """
@@ -99,8 +99,9 @@ class Vocabulary:
             parts, owner = parts[left], owner[left]
         owner = np.concatenate([*done_owner, np.zeros(0, np.int64)])
         order = np.argsort(owner, kind="stable")
-        flat = np.concatenate([*done_parts, np.zeros(0, np.int64)])[order].astype("<u4")
-        return np.split(flat, np.cumsum(np.bincount(owner, minlength=len(words)))[:-1]) if words else []
+        flat = np.concatenate([*done_parts, np.zeros(0, np.int64)])[order].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", errors="replace")
@@ -108,7 +109,7 @@ class Vocabulary:
 
 # --- the lexicon ----------------------------------------------------------------------
 
-def compile_lexicon(outputs: dict[bytes, Sequence[int]]) -> np.ndarray:
+def compile_lexicon(outputs: dict[bytes, Sequence[int] | bytes]) -> np.ndarray:
     """The words as a minimal acyclic automaton, in one int32 array.
 
     Words are added in byte order; once a state can get no more words, it is
@@ -116,7 +117,7 @@ def compile_lexicon(outputs: dict[bytes, Sequence[int]]) -> np.ndarray:
     carries the count of words that sort before it below its state; the sum
     along a word's path is the word's number. Sections: sizes, edge keys
     (state * 256 + byte, ascending), edge targets, edge counts, final flags,
-    offsets into the ids by word number, ids.
+    offsets into the ids by word number, ids. Outputs are ids or what ``merge`` returns.
     """
     words = sorted(w for w in outputs if w)
     states: list[tuple[bool, dict[int, int]]] = []
@@ -153,7 +154,7 @@ def compile_lexicon(outputs: dict[bytes, Sequence[int]]) -> np.ndarray:
             before.append(n)
             n += below[to]
         below[i] = n
-    ids = [outputs[w] for w in words]
+    ids = [np.frombuffer(x, "<u4") if isinstance(x, bytes) else x for x in map(outputs.__getitem__, words)]
     offsets = np.cumsum([0, *map(len, ids)])
     sections = [keys, targets, before, [f for f, _ in states], offsets, [x for y in ids for x in y]]
     return np.concatenate([[len(s) for s in sections], *map(np.asarray, sections)]).astype(np.int32)
@@ -201,11 +202,16 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.memo: dict[str, bytes] = {}
+        #: No special token could stand in a word of letters alone.
+        self.letters_are_plain = not any(t.strip(" ").isalpha() for t in vocabulary.special)
 
     def _learn(self, pieces: Iterable[str]) -> None:
         special, cut = self.vocabulary.special, self.vocabulary.split_special
         parts = {}
         for piece in pieces:
+            if self.letters_are_plain and piece.isascii() and piece[:1] == " " and piece[1:].isalpha():
+                parts[piece] = [piece]
+                continue
             runs = cut.split(piece) if cut and cut.search(piece) else [piece]
             parts[piece] = [w for run in runs for w in ([run] if run in special else WORD.findall(run))]
         words = list({w for ws in parts.values() for w in ws})
@@ -213,11 +219,10 @@ class Encoder:
         ids, offsets, found = self.lexicon.ids, self.lexicon.offsets, self.lexicon.find(raw).tolist()
         codes = {w: ids[offsets[n] : offsets[n + 1]].tobytes() for w, n in zip(words, found) if n >= 0}
         unseen = [i for i, n in enumerate(found) if n < 0]
-        for i, code in zip(unseen, self.vocabulary.merge([raw[i] for i in unseen])):
-            codes[words[i]] = code.tobytes()
+        codes |= zip([words[i] for i in unseen], self.vocabulary.merge([raw[i] for i in unseen]))
         codes |= {w: np.array(i, "<u4").tobytes() for w, i in special.items()}
         for piece, ws in parts.items():
-            self.memo[piece] = b"".join([codes[w] for w in ws])
+            self.memo[piece] = codes[ws[0]] if len(ws) == 1 else b"".join([codes[w] for w in ws])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = []
@@ -225,7 +230,8 @@ class Encoder:
             first, *rest = cut_at_spaces(text)
             cut.append([first, *[" " + x for x in rest]])
         if len(self.memo) > MEMO_ENTRIES:
-            self.memo.clear()
+            # Pieces that come again are likely to be frequent ones.
+            self.memo = {p: self.memo[p] for pieces in cut for p in pieces if p in self.memo}
         unseen = {p for pieces in cut for p in pieces if p not in self.memo}
         if unseen:
             self._learn(unseen)
