@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.staging import stage_table
 
-BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+BLANKS = r"[ \t-\r]+"
+SYMBOLS = r"[#*$%&|<>]+"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -43,22 +43,24 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     words or too many repeated) and the transformed ``STATISTICS``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    solid = F.translate(text, BLANKS, "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
-    words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda x: x != "")
-    d = docs.withColumns({"_words": words, "_lines": lines, "_solid": solid}).withColumns({
+    without = lambda pattern: F.length("_solid") - F.length(F.regexp_replace("_solid", pattern, ""))
+    # A window's hash joins those of its halves. Each step is a column of its own, so
+    # that the next one looks the hashes up instead of computing them for every word.
+    joined = lambda column, step: F.transform(column, lambda x, i: F.xxhash64(x, F.get(F.col(column), i + step)))
+    d = docs.withColumns({
+        "_words": F.array_remove(F.split(text, BLANKS), ""),
+        "_lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]")),
+    })
+    d = d.withColumns({"_solid": F.array_join("_words", ""), "_two": joined("_words", 1)}).withColumn("_four", joined("_two", 2))
+    d = d.withColumns({
         "n_words": F.size("_words").cast("bigint"),
         "word_chars": F.length("_solid").cast("bigint"),
-        "n_symbols": (F.length("_solid") - F.length(F.translate("_solid", SYMBOLS, ""))).cast("bigint"),
+        "n_symbols": without(SYMBOLS).cast("bigint"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
-        "_capitals": F.length("_solid") - F.length(F.regexp_replace("_solid", r"\p{Lu}+", "")),
-        "_digits": F.length("_solid") - F.length(F.translate("_solid", "0123456789", "")),
+        "_capitals": without(r"\p{Lu}+"),
+        "_digits": without("[0-9]+"),
         "_windows": F.when(
-            F.size("_words") > WINDOW_WORDS,
-            F.transform(
-                F.sequence(F.lit(1), F.size("_words") - (WINDOW_WORDS - 1)),
-                lambda i: F.xxhash64(F.slice("_words", i, WINDOW_WORDS)),
-            ),
+            F.size("_words") > WINDOW_WORDS, F.slice(joined("_four", 4), F.lit(1), F.size("_words") - (WINDOW_WORDS - 1))
         ),
     })
     d = d.withColumn("_repeats", F.size(F.array_distinct("_windows")) < F.size("_windows"))
@@ -72,7 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "capitals": F.sqrt(F.col("_capitals") / chars),
         "digits": F.sqrt(F.col("_digits") / chars),
         "vocabulary": F.log(1.0 + F.size(F.array_distinct("_words"))) / F.log(1.0 + n),
-    }).drop("_words", "_lines", "_solid", "_capitals", "_digits", "_windows", "_repeats")
+    }).drop("_words", "_lines", "_solid", "_two", "_four", "_capitals", "_digits", "_windows", "_repeats")
 
 
 def _covered_words(windows: Column) -> Column:
@@ -133,7 +135,8 @@ def robust_estimates(rows: DataFrame, key: str, names: list[str] = STATISTICS, r
     for _ in range(rounds):
         near = rows.join(found, key).select(key, *names, _distance(names).alias("d"))
         reach = near.groupBy(key).agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("reach"))
-        core = near.join(reach, key).where("d <= reach")
+        # A written table is known to be small, so a large group's rows need not move to meet it.
+        core = near.join(stage_table(reach, "reach"), key).where("d <= reach")
         found = stage_table(_estimate(core, key, names), "scatter")
     return found
 
