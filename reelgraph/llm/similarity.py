@@ -1,10 +1,11 @@
 """From band hashes to groups of similar items: candidates, exact checks, components.
 
 Shared by the operators that look for near copies. An item is a number with a
-text; items whose signatures agree in a band are compared with the smallest item
-of that bucket rather than with each other, so a bucket of n near copies costs n
-comparisons. Those that match neither it nor the smallest of the others are
-compared directly, a large bucket in random blocks that differ from band to band.
+text; items whose signatures agree in a band share a bucket. All items of a bucket
+are first compared with one of them, its head, so that n near copies cost n
+comparisons. What this leaves in different components is compared exactly: no two
+items of a bucket end in different components unless their own texts, or pairs
+between the two components, were found unlike.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.staging import stage_table
 
-#: Items of one bucket that a task compares with each other, on average.
+#: Items on each side of a block of comparisons, on average.
 BLOCK = 200
+#: Buckets beyond a block get new heads while this share of the comparisons finds a link.
+WORTHWHILE = 0.1
+#: Shingles that a block of comparisons looks at in one step.
+STEP = 20_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,28 +72,60 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingles: Callable[[str],
     return with_texts.select("id", "rep", "a", "b").mapInArrow(check, "id bigint, rep bigint")
 
 
-def _block_pairs(rest: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
-    """Similar ``(id, rep)`` pairs within blocks of the buckets of ``rest``."""
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        ids = bucket.column("id").to_numpy()
-        sets = [shingles(t) for t in bucket.column("text").to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        names, places = np.unique(np.concatenate(sets), return_inverse=True)
-        # Only shingles that two items share count; one row of marks for each item.
-        shared = np.bincount(places) > 1
-        column, keep = (np.cumsum(shared) - 1)[places], shared[places]
-        marks = np.zeros((len(ids), shared.sum()), np.float32)
-        marks[np.repeat(np.arange(len(ids)), sizes)[keep], column[keep]] = 1
-        common = marks @ marks.T
-        similar = common >= threshold * (sizes[:, None] + sizes - common)
-        i, j = np.nonzero(similar & (ids[:, None] > ids))
-        return pa.table({"id": ids[i], "rep": ids[j]})
+def _common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, names = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.bincount(names) > 1
+    keep = shared[names]
+    column, owner = (np.cumsum(shared) - 1)[names][keep], owner[keep]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), STEP):
+        a, b = np.searchsorted(column, [start, start + STEP])
+        marks = np.zeros((len(sets), STEP), np.float32)
+        marks[owner[a:b], column[a:b] - start] = 1
+        common += marks[left] @ marks[right].T
+    return common
+
+
+def _links_between_components(items: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
+    """Links ``(id, rep)`` between similar items of one bucket but different components.
+
+    ``items``: ``id, band, component``. The items outside the component of the
+    bucket's head meet all items of the bucket, in blocks on both sides. Of an
+    item's links to one component a block returns one.
+    """
 
-    sizes = rest.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = rest.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("id", "band"), F.col("blocks")))
-    with_texts = blocks.join(texts, "id").select("band", "block", "id", "text")
-    return with_texts.groupBy("band", "block").applyInArrow(compare, "id bigint, rep bigint").distinct()
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+        sets = [shingles(t) for t in block.column("text").to_pylist()]
+        apart = block.column("apart").to_numpy()
+        right = np.flatnonzero(~apart)
+        left = np.flatnonzero(apart) if apart.any() else right
+        size = np.array([len(x) for x in sets])
+        common = _common_shingles(sets, left, right)
+        similar = common >= threshold * (size[left][:, None] + size[right] - common)
+        i, j = np.nonzero(similar & (component[left][:, None] != component[right]))
+        i, j = left[i], right[j]
+        _, one = np.unique(np.stack([ids[i], component[j]]), axis=1, return_index=True)
+        return pa.table({"id": ids[i[one]], "rep": ids[j[one]]})
+
+    head = items.groupBy("band").agg(F.min_by("component", F.xxhash64("id")).alias("main"))
+    apart = F.col("component") != F.col("main")
+    sizes = items.join(head, "band").groupBy("band", "main").agg(F.count_if(apart).alias("m"), F.count(F.lit(1)).alias("n"))
+    blocks = sizes.select("band", "main", F.ceil(F.col("m") / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+    own = lambda n: F.array(F.pmod(F.xxhash64("id", "band"), F.col(n)))
+    cells = lambda rows, columns, side: F.struct(rows.alias("rows"), columns.alias("columns"), F.lit(side).alias("apart"))
+    # A bucket of one block needs no second copy of its items.
+    sides = F.when(apart & (F.col("columns") > 1), F.array(cells(every("rows"), own("columns"), False), cells(own("rows"), every("columns"), True)))
+    sides = sides.otherwise(F.array(cells(every("rows"), own("columns"), False)))
+    placed = items.join(stage_table(blocks, "blocks"), "band").join(texts, "id").select("id", "band", "component", "text", F.explode(sides).alias("at"))
+    placed = placed.select("id", "band", "component", "text", "at.apart", F.explode("at.rows").alias("row"), "at.columns")
+    placed = placed.select("id", "band", "component", "text", "apart", "row", F.explode("columns").alias("column"))
+    return placed.groupBy("band", "row", "column").applyInArrow(compare, "id bigint, rep bigint").distinct()
 
 
 def similar_links(
@@ -97,28 +134,35 @@ def similar_links(
     shingles: Callable[[str], np.ndarray],
     threshold: float,
 ) -> DataFrame:
-    """Verified links ``(id, rep)`` between similar items.
+    """Verified links ``(id, rep)`` that join all similar items of a bucket, directly or by others.
 
     ``banded``: ``id, bands array<bigint>``; an id may repeat with the same bands.
     ``fetch_texts`` gets a table of ids and returns ``id, text`` for them.
     """
     entries = banded.select("id", F.explode("bands").alias("band"))
-    heads = lambda rows: rows.groupBy("band").agg(F.min("id").alias("rep"), F.max("id").alias("top")).where("rep < top").drop("top")
-    # Heads as a written table, so that a bucket with very many items can be split in the join.
-    meet = lambda rows: stage_table(rows.join(stage_table(heads(rows), "bucket-heads"), "band").distinct(), "candidates")
-    candidates = meet(entries)
-    texts = stage_table(fetch_texts(candidates.select("id").distinct()), "candidate-texts")
-    links = []
-    for last in (False, True):
-        pairs = candidates.where("id != rep").select("id", "rep").distinct()
-        found = stage_table(similar_pairs(pairs, texts, shingles, threshold), "links")
-        links.append(found)
-        rest = stage_table(
-            candidates.where("id != rep").join(found, ["id", "rep"], "left_anti").select("id", "band"), "unmatched"
-        )
-        if not last:
-            candidates = meet(rest)
-    links.append(stage_table(_block_pairs(rest, texts, shingles, threshold), "links"))
+    shared = entries.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
+    # Tables that are joined by bucket are written first, so that a bucket with very many items can be split.
+    items = stage_table(entries.join(stage_table(shared, "buckets"), "band").distinct(), "candidates")
+    texts = stage_table(fetch_texts(items.select("id").distinct()), "candidate-texts")
+    items, links, turn = items.withColumn("component", F.col("id")), [], 0
+    compared = items
+    while True:
+        # Another head each time.
+        head = F.min_by(F.struct(F.col("id").alias("rep"), F.col("component").alias("main")), F.xxhash64("id", F.lit(turn)))
+        heads = stage_table(compared.groupBy("band").agg(head.alias("head")).select("band", "head.*"), "bucket-heads")
+        pairs = compared.join(heads, "band").where("component != main").select("id", "rep").distinct()
+        pairs = stage_table(pairs, "pairs")
+        links.append(stage_table(similar_pairs(pairs, texts, shingles, threshold), "links"))
+        joined = components(reduce(DataFrame.union, links))
+        items = items.select("id", "band").join(joined, "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
+        # A bucket of two items has been compared in full.
+        size = items.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n"))
+        left = stage_table(size.where("a < b and n > 2").select("band", "n"), "open-buckets")
+        items = stage_table(items.join(left, "band"), "open-items")
+        compared, turn = items.where(F.col("n") > BLOCK), turn + 1
+        if compared.isEmpty() or links[-1].count() < WORTHWHILE * pairs.count():
+            break
+    links.append(stage_table(_links_between_components(items.drop("n"), texts, shingles, threshold), "links"))
     return reduce(DataFrame.union, links)
 
 

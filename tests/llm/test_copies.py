@@ -44,6 +44,26 @@ def test_classes_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in rows)
 
 
+def test_no_link_is_lost_in_large_buckets(spark, monkeypatch):
+    """Copies of one text that are often just too far from each other, in many small blocks."""
+    monkeypatch.setattr(similarity, "BLOCK", 7)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(120):
+        copy = list(base)
+        for _ in range(rng.choice([1, 3, 4, 5])):
+            copy[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    sets = {i: near_dedup.shingle_set(t) for i, t in texts.items()}
+    links = {(a, b) for a in sets for b in sets if a < b and similarity.jaccard(sets[a], sets[b]) >= 0.8}
+    ids = spark.createDataFrame([(i, [1, 2 + i % 2]) for i in texts], "id bigint, bands array<bigint>")
+    table = spark.createDataFrame(list(texts.items()), "id bigint, text string")
+    found = {(min(r), max(r)) for r in similarity.similar_links(ids, lambda x: table.join(x, "id"), near_dedup.shingle_set, 0.8).collect()}
+    assert found <= links and classes(found, texts) == classes(links, texts)
+    assert len(set(classes(links, texts).values())) > 1
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(0, 900, dtype=np.uint64), np.arange(300, 1200, dtype=np.uint64)
     both = near_dedup.prob_minhash(np.concatenate([a, b]), np.ones(1800), np.repeat([0, 1], 900), 2, 4096)
