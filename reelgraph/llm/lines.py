@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.llm.bpe import text_blocks
-from reelgraph.llm.similarity import band_hashes, components, mix, similar_links
+from reelgraph.llm.similarity import band_hashes, mix, similar_classes
 from reelgraph.llm.staging import stage_table
 
 #: Characters in a shingle; unrelated lines share next to none of this length.
@@ -105,7 +105,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         numbers = lines.select("id", "doc_id", "line_no").join(places, ["id", "doc_id"]).groupBy("id", "doc_id").agg(F.min("line_no").alias("line_no"))
         return numbers.join(texts, "doc_id").select("id", _line(F.col("text"), F.col("line_no")).alias("text"))
 
-    linked = stage_table(components(similar_links(lines.select("id", "bands"), fetch, shingle_set, threshold)), "line-classes")
+    linked = similar_classes(lines.select("id", "bands"), fetch, shingle_set, threshold)
     placed = lines.select("doc_id", "line_no", "id").join(linked, "id", "left").select(
         "doc_id", "line_no", F.coalesce("component", "id").alias("class_id")
     )

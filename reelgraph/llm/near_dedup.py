@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.llm.bpe import text_blocks
-from reelgraph.llm.similarity import band_hashes, components, mix, similar_links
+from reelgraph.llm.similarity import band_hashes, mix, similar_classes
 from reelgraph.llm.staging import stage_table
 
 SHINGLE_WORDS = 5
@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         wanted = ids.join(items.select("id", "key"), "id")
         return keyed.withColumnRenamed("doc_id", "id").join(wanted, ["id", "key"], "left_semi").dropDuplicates(["id"]).select("id", "text")
 
-    linked = components(similar_links(items.select("id", "bands"), texts, shingle_set, threshold))
+    linked = similar_classes(items.select("id", "bands"), texts, shingle_set, threshold)
     named = stage_table(
         items.join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("class_id")), "text-classes"
     )

@@ -11,7 +11,6 @@ between the two components, were found unlike.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,15 +90,16 @@ def _common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray
 
 
 def _links_between_components(items: DataFrame, texts: DataFrame, shingles: Callable[[str], np.ndarray], threshold: float) -> DataFrame:
-    """Links ``(id, rep)`` between similar items of one bucket but different components.
+    """Links ``(id, rep)`` between components of which a bucket holds similar items.
 
     ``items``: ``id, band, component``. The items outside the component of the
-    bucket's head meet all items of the bucket, in blocks on both sides. Of an
-    item's links to one component a block returns one.
+    bucket's head meet all items of the bucket, in blocks on both sides. A block
+    links each component to the first one that its similar items lead to, so it
+    returns fewer links than it has components.
     """
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+        component = block.column("component").to_numpy()
         sets = [shingles(t) for t in block.column("text").to_pylist()]
         apart = block.column("apart").to_numpy()
         right = np.flatnonzero(~apart)
@@ -108,9 +108,15 @@ def _links_between_components(items: DataFrame, texts: DataFrame, shingles: Call
         common = _common_shingles(sets, left, right)
         similar = common >= threshold * (size[left][:, None] + size[right] - common)
         i, j = np.nonzero(similar & (component[left][:, None] != component[right]))
-        i, j = left[i], right[j]
-        _, one = np.unique(np.stack([ids[i], component[j]]), axis=1, return_index=True)
-        return pa.table({"id": ids[i[one]], "rep": ids[j[one]]})
+        names, node = np.unique(component, return_inverse=True)
+        linked = np.zeros((len(names), len(names)), bool)
+        linked[node[left[i]], node[right[j]]] = True
+        linked |= linked.T
+        first, before = np.arange(len(names)), None
+        while before is None or (first != before).any():
+            before, first = first, np.minimum(first, np.where(linked, first, len(names)).min(1, initial=len(names)))
+        one = np.flatnonzero(first != np.arange(len(names)))
+        return pa.table({"id": names[one], "rep": names[first[one]]})
 
     head = items.groupBy("band").agg(F.min_by("component", F.xxhash64("id")).alias("main"))
     apart = F.col("component") != F.col("main")
@@ -125,16 +131,16 @@ def _links_between_components(items: DataFrame, texts: DataFrame, shingles: Call
     placed = items.join(stage_table(blocks, "blocks"), "band").join(texts, "id").select("id", "band", "component", "text", F.explode(sides).alias("at"))
     placed = placed.select("id", "band", "component", "text", "at.apart", F.explode("at.rows").alias("row"), "at.columns")
     placed = placed.select("id", "band", "component", "text", "apart", "row", F.explode("columns").alias("column"))
-    return placed.groupBy("band", "row", "column").applyInArrow(compare, "id bigint, rep bigint").distinct()
+    return placed.groupBy("band", "row", "column").applyInArrow(compare, "id bigint, rep bigint")
 
 
-def similar_links(
+def similar_classes(
     banded: DataFrame,
     fetch_texts: Callable[[DataFrame], DataFrame],
     shingles: Callable[[str], np.ndarray],
     threshold: float,
 ) -> DataFrame:
-    """Verified links ``(id, rep)`` that join all similar items of a bucket, directly or by others.
+    """``(id, component)`` of all items joined by verified links, as ``components`` returns them.
 
     ``banded``: ``id, bands array<bigint>``; an id may repeat with the same bands.
     ``fetch_texts`` gets a table of ids and returns ``id, text`` for them.
@@ -144,7 +150,7 @@ def similar_links(
     # Tables that are joined by bucket are written first, so that a bucket with very many items can be split.
     items = stage_table(entries.join(stage_table(shared, "buckets"), "band").distinct(), "candidates")
     texts = stage_table(fetch_texts(items.select("id").distinct()), "candidate-texts")
-    items, links, turn = items.withColumn("component", F.col("id")), [], 0
+    items, joined, turn = items.withColumn("component", F.col("id")), None, 0
     compared = items
     while True:
         # Another head each time.
@@ -152,23 +158,28 @@ def similar_links(
         heads = stage_table(compared.groupBy("band").agg(head.alias("head")).select("band", "head.*"), "bucket-heads")
         pairs = compared.join(heads, "band").where("component != main").select("id", "rep").distinct()
         pairs = stage_table(pairs, "pairs")
-        links.append(stage_table(similar_pairs(pairs, texts, shingles, threshold), "links"))
-        joined = components(reduce(DataFrame.union, links))
+        links = stage_table(similar_pairs(pairs, texts, shingles, threshold), "links")
+        joined = components(links, joined)
         items = items.select("id", "band").join(joined, "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
         # A bucket of two items has been compared in full.
         size = items.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n"))
         left = stage_table(size.where("a < b and n > 2").select("band", "n"), "open-buckets")
         items = stage_table(items.join(left, "band"), "open-items")
         compared, turn = items.where(F.col("n") > BLOCK), turn + 1
-        if compared.isEmpty() or links[-1].count() < WORTHWHILE * pairs.count():
+        if compared.isEmpty() or links.count() < WORTHWHILE * pairs.count():
             break
-    links.append(stage_table(_links_between_components(items.drop("n"), texts, shingles, threshold), "links"))
-    return reduce(DataFrame.union, links)
+    return components(_links_between_components(items.drop("n"), texts, shingles, threshold), joined)
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the links of one partition: each item with the smallest one it is linked to."""
+    """Union-find over the links of one partition: each item with the smallest one it is linked to.
+
+    The partition holds all links of the items in ``id``. Such an item is at rest
+    if its links lead to one smaller item alone, or to larger ones only.
+    """
     parent: dict[int, int] = {}
+    nearest: dict[int, int] = {}
+    at_rest = True
 
     def root(x: int) -> int:
         top = x
@@ -179,25 +190,34 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return top
 
     for batch in batches:
-        for a, b in zip(batch.column("id").to_pylist(), batch.column("rep").to_pylist()):
-            a, b = root(a), root(b)
+        for x, y in zip(batch.column("id").to_pylist(), batch.column("rep").to_pylist()):
+            known = nearest.setdefault(x, y)
+            at_rest = at_rest and (known == y or min(known, y) > x)
+            a, b = root(x), root(y)
             parent[max(a, b)] = min(a, b)
-    rows = [(x, root(x)) for x in parent]
-    rows = [(x, r) for x, r in rows if x != r]
-    yield pa.record_batch([pa.array([x for x, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.int64())], ["id", "rep"])
+    rows = [(x, r, x in nearest) for x in parent if (r := root(x)) != x]
+    ids, roots, own = zip(*rows) if rows else ((), (), ())
+    yield pa.record_batch(
+        [pa.array(ids, pa.int64()), pa.array(roots, pa.int64()), pa.array(own, pa.bool_()), pa.array([at_rest] * len(rows), pa.bool_())],
+        ["id", "rep", "own", "at_rest"],
+    )
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for linked items other than the smallest of their component, which names it.
 
-    Every round brings all links of an item into one partition and joins what is
-    linked there. It ends when all links lead straight to an item that is the
+    ``joined``: an earlier result that ``links`` are added to. Every round brings
+    all links of an item into one partition and joins what is linked there. It
+    ends when a round finds that all links led straight to an item that is the
     smallest of its component.
     """
     links = links.select("id", "rep")
+    if joined is not None:
+        links = links.union(joined.select("id", F.col("component").alias("rep")))
     while True:
-        both = links.union(links.select(F.col("rep").alias("id"), F.col("id").alias("rep")))
-        links = stage_table(both.repartition("id").mapInArrow(_local_roots, "id bigint, rep bigint").distinct(), "roots")
-        ends = links.select("id", "rep").union(links.select(F.col("rep").alias("id"), F.col("rep")).distinct())
-        if ends.groupBy("id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a != b").isEmpty():
-            return links.withColumnRenamed("rep", "component")
+        both = links.select(F.explode(F.array(F.struct("id", "rep"), F.struct(F.col("rep").alias("id"), F.col("id").alias("rep")))).alias("link"))
+        found = both.select("link.*").repartition("id").mapInArrow(_local_roots, "id bigint, rep bigint, own boolean, at_rest boolean")
+        found = stage_table(found, "roots")
+        if found.agg(F.count_if(~F.col("at_rest"))).first()[0] == 0:
+            return found.where("own").select("id", F.col("rep").alias("component"))
+        links = found.select("id", "rep")

@@ -59,8 +59,9 @@ def test_no_link_is_lost_in_large_buckets(spark, monkeypatch):
     links = {(a, b) for a in sets for b in sets if a < b and similarity.jaccard(sets[a], sets[b]) >= 0.8}
     ids = spark.createDataFrame([(i, [1, 2 + i % 2]) for i in texts], "id bigint, bands array<bigint>")
     table = spark.createDataFrame(list(texts.items()), "id bigint, text string")
-    found = {(min(r), max(r)) for r in similarity.similar_links(ids, lambda x: table.join(x, "id"), near_dedup.shingle_set, 0.8).collect()}
-    assert found <= links and classes(found, texts) == classes(links, texts)
+    rows = similarity.similar_classes(ids, lambda x: table.join(x, "id"), near_dedup.shingle_set, 0.8).collect()
+    assert len(rows) == len({r["id"] for r in rows})
+    assert {i: i for i in texts} | {r["id"]: r["component"] for r in rows} == classes(links, texts)
     assert len(set(classes(links, texts).values())) > 1
 
 
@@ -78,8 +79,11 @@ def test_near_copies_of_odd_documents(odd_documents, no_documents):
 
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(500)] + [(1000, 900)], "id bigint, rep bigint")
-    found = {r["id"]: r["component"] for r in similarity.components(links.repartition(7)).collect()}
-    assert found == {i: 0 for i in range(1, 501)} | {1000: 900}
+    found = similarity.components(links.repartition(7))
+    assert {r["id"]: r["component"] for r in found.collect()} == {i: 0 for i in range(1, 501)} | {1000: 900}
+    more = spark.createDataFrame([(0, -5), (2000, 1000), (2000, 1000)], "id bigint, rep bigint")
+    rows = similarity.components(more, found).collect()
+    assert sorted(map(tuple, rows)) == [(i, -5) for i in range(501)] + [(1000, 900), (2000, 900)]
 
 
 def test_similar_lines_go_but_for_the_first(spark):
