@@ -90,7 +90,8 @@ def lookup_join(
         raise ValueError(f"on_orphan must be 'error', 'drop' or 'keep', not {on_orphan!r}")
     order = list(order or [c for c in dim.columns if c != key])
     one = least_row_per_key(dim, key, order, nulls_last=nulls_last).withColumn("__matched", F.lit(True))
-    joined = facts.join(one, key, "left")
+    # Adaptive execution splits a hot key only if the join reads both sides straight from a shuffle, not from an aggregate.
+    joined = facts.join(one.hint("rebalance"), key, "left")
     if on_orphan == "drop":
         joined = joined.where(F.col("__matched"))
     elif on_orphan == "error":

@@ -28,7 +28,8 @@ VALID_STARS = (1, 5)
 
 
 def _movie_ids(movies: DataFrame) -> DataFrame:
-    return movies.select("movie_id").distinct().withColumn("__known", F.lit(True))
+    """The distinct ids, shuffled once more so that a join with them can split a hot movie."""
+    return movies.select("movie_id").distinct().withColumn("__known", F.lit(True)).hint("rebalance")
 
 
 def _counted_rows(ratings: DataFrame) -> DataFrame:

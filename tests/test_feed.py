@@ -98,6 +98,36 @@ def test_validate_ratings_reasons(spark):
     assert got == ["", "bad_date", "bad_rating", "duplicate", "null_user", "unknown_movie"]
 
 
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("job", [catalogue.enriched_ratings, catalogue.validate_ratings, catalogue.ratings_quality_summary])
+def test_catalogue_joins_split_a_hot_movie(spark, job):
+    hot = F.when(F.col("id") % 3 == 0, 8).otherwise(F.col("id") % 500).cast("bigint")
+    ratings = spark.range(60000).select(
+        hot.alias("movie_id"), F.col("id").alias("user_id"), F.lit(4.0).alias("rating"), F.lit("2004-05-06").alias("rating_date"),
+        F.timestamp_seconds(F.lit(1083801600) + F.col("id")).alias("received_at"),
+    ).repartition(8)
+    movies = spark.range(500).repartition(4).select(F.col("id").alias("movie_id"), F.lit(1999).alias("year"), F.lit("a").alias("title"))
+    before = {k: spark.conf.get(k, None) for k in SMALL_SKEW}
+    try:
+        for k, v in SMALL_SKEW.items():
+            spark.conf.set(k, v)
+        result = job(ratings, movies)
+        assert result.collect()
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_latest_ratings_do_not_depend_on_batches(spark, data_dir):
     r = read_ratings(spark, f"{data_dir}/sf0.001")
     whole = sorted(catalogue.latest_ratings(r).collect())
