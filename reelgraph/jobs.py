@@ -218,8 +218,9 @@ def hop_distances(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.hop_distances(_follows(spark, folder))
 
 
-def resumable_hop_distances(spark: SparkSession, folder: str) -> DataFrame:
-    return graphs.hop_distances(_follows(spark, folder))
+def resumable_hop_distances(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Hop distances that go on after the last complete round saved in ``state_dir``, if there is any."""
+    return graphs.hop_distances(_follows(spark, folder), state_dir=state_dir)
 
 
 def distance_histogram(spark: SparkSession, folder: str) -> DataFrame:

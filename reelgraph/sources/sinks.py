@@ -11,7 +11,7 @@ from reelgraph.functions.columns import tsv_line
 from reelgraph.session import cut_lineage
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write a typed Parquet table, optionally partitioned by columns."""
     w = df.write.mode(mode)
     if partition_by:
@@ -29,7 +29,7 @@ def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None, or
     partitioned and sorted, so the part files read in name order give the
     lines in order."""
     data = df.orderBy(*order) if order else df
-    tsv_lines(data, columns).write.mode("overwrite").text(path)
+    tsv_lines(data, columns).write.text(path)
 
 
 def report_lines(df: DataFrame, order: Sequence[Column], line: Column, position: str = "position") -> DataFrame:
@@ -57,6 +57,4 @@ def report_lines(df: DataFrame, order: Sequence[Column], line: Column, position:
 def write_report(lines: DataFrame, path: str, position: str = "position") -> None:
     """Write ``line`` text ordered by ``position`` so part files in name order
     hold the lines in order."""
-    lines.repartitionByRange(position).sortWithinPartitions(position).select("line").write.mode(
-        "overwrite"
-    ).text(path)
+    lines.repartitionByRange(position).sortWithinPartitions(position).select("line").write.text(path)
