@@ -101,7 +101,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
     def fetch(ids: DataFrame) -> DataFrame:
-        places = lines.select("id", "doc_id", "line_no").join(ids, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+        # Reduced before the join, so that a very common line is one row in it.
+        places = lines.groupBy("id").agg(F.min("doc_id").alias("doc_id")).join(ids, "id")
         numbers = lines.select("id", "doc_id", "line_no").join(places, ["id", "doc_id"]).groupBy("id", "doc_id").agg(F.min("line_no").alias("line_no"))
         return numbers.join(texts, "doc_id").select("id", _line(F.col("text"), F.col("line_no")).alias("text"))
 
