@@ -4,9 +4,11 @@ Vectors are lifted by one dimension so that the largest inner product becomes
 the smallest distance. Centroids are fitted on a bounded sample; every vector is
 posted to the list of its nearest centroid, and those near a border to several.
 A query finds its centroids by walking a neighbour graph in memory and reads the
-lists whose centroid is not much farther than the nearest one. Lists above the
-block size are divided, so no task holds more than one block of vectors and one
-of queries.
+lists whose centroid is not much farther than the nearest one. How many lists
+that takes depends on the table's size and on how its vectors are spread, so it
+is measured: some queries are also answered exactly, over all vectors, and the
+number grows until their neighbours are found. Lists above the block size are
+divided, so no task holds more than one block of vectors and one of queries.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ LIST_SIZE = 250
 BLOCK = 4096
 #: Lists that a vector is posted to, and how much farther than the nearest their centroids may be.
 REPLICAS, REPLICA_RATIO = 4, 1.10
-#: The same for the lists that a query reads.
+#: The same for the lists that a query reads, before recall is measured.
 PROBES, PROBE_RATIO = 16, 1.6
+#: Queries that are also answered exactly, and the share of their neighbours that must be found.
+MEASURED, RECALL = 256, 0.95
 NEIGHBOURS, BEAM = 16, 32
 
 
@@ -82,9 +86,14 @@ class CentroidGraph:
         """Ids and distances of about the ``k`` nearest centroids of each query, nearest first.
 
         All queries walk at once; a walk ends when its best ``beam`` centroids
-        and all their neighbours have been seen.
+        and all their neighbours have been seen. Where that would be about all
+        centroids, they are compared without a walk.
         """
         q, n = len(queries), len(self.centroids)
+        if beam * self.links.shape[1] >= n:
+            far = squared_distances(queries, self.centroids)
+            order = np.argsort(far, axis=1, kind="stable")[:, : min(k, beam)]
+            return order, np.sqrt(np.take_along_axis(far, order, 1))
         best = np.tile(self.entries, (q, 1))
         far = np.full((q, n), np.inf, np.float32) if q else np.zeros((0, n), np.float32)
         opened = np.zeros((q, n), bool)
@@ -92,8 +101,10 @@ class CentroidGraph:
 
         def look(who: np.ndarray, at: np.ndarray) -> None:
             new = np.isinf(far[who, at])
-            who, at = who[new], at[new]
-            far[who, at] = ((queries[who] - self.centroids[at]) ** 2).sum(1)
+            who, at = np.divmod(np.unique(who[new] * n + at[new]), n)
+            for i in range(0, len(who), 100_000):
+                a, b = who[i : i + 100_000], at[i : i + 100_000]
+                far[a, b] = ((queries[a] - self.centroids[b]) ** 2).sum(1)
 
         look(np.repeat(np.arange(q), best.shape[1]), best.reshape(-1))
         width = min(beam, n)
@@ -109,6 +120,54 @@ class CentroidGraph:
         return order, np.sqrt(far[rows, order])
 
 
+def near_lists(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Which of the distances, nearest first, are within ``ratio`` of the nearest."""
+    return np.ones(far.shape, bool) if ratio == np.inf else far <= far[:, :1] * ratio + 1e-9
+
+
+def exact_neighbours(items: DataFrame, asked: np.ndarray, keys: np.ndarray, k: int) -> DataFrame:
+    """``(query, item)``: the ``k`` largest inner products of each row of ``asked`` with all of ``items``.
+
+    Items whose key is the query's own are left out.
+    """
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores, ids = np.zeros((len(asked), 0)), np.zeros((len(asked), 0), np.int64)
+        for batch in batches:
+            if batch.empty:
+                continue
+            new = np.where(keys[:, None] == batch["key"].to_numpy(), -np.inf, asked @ np.stack(batch["v"].to_numpy()).T)
+            scores = np.hstack([scores, new])
+            ids = np.hstack([ids, np.broadcast_to(batch["item"].to_numpy(), new.shape)])
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            scores, ids = np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
+        query, slot = np.nonzero(scores > -np.inf)
+        yield pd.DataFrame({"query": query, "item": ids[query, slot], "score": scores[query, slot]})
+
+    found = items.select("item", "v", "key").mapInPandas(best, "query bigint, item bigint, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "item")
+    return found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).select("query", "item")
+
+
+def lists_to_read(graph: CentroidGraph, lifted: np.ndarray, wanted: np.ndarray, probes: int) -> tuple[int, float]:
+    """How many lists a query must read, and how far they may be, to find ``RECALL`` of its neighbours.
+
+    ``wanted`` has a row ``(query, item, list)`` for each list that holds a
+    neighbour of a row of ``lifted``. In the end all lists are read.
+    """
+    n, ratio = len(graph.centroids), PROBE_RATIO
+    _, pair = np.unique(wanted[:, :2], axis=0, return_inverse=True)
+    while probes < n:
+        ids, far = graph.search(lifted, probes, 2 * probes)
+        row, slot = np.nonzero(near_lists(far, ratio))
+        read = np.zeros((len(lifted), n), bool)
+        read[row, ids[row, slot]] = True
+        if (np.bincount(pair.reshape(-1), read[wanted[:, 0], wanted[:, 2]]) > 0).mean() >= RECALL:
+            return probes, ratio
+        probes, ratio = probes + max(1, probes // 4), 1 + (ratio - 1) * 1.25
+    return n, np.inf
+
+
 def _valid(vectors: DataFrame) -> DataFrame:
     """Rows whose vector has only finite components and is not zero, as doubles."""
     v = F.col("embedding").cast("array<double>")
@@ -121,6 +180,8 @@ def _valid(vectors: DataFrame) -> DataFrame:
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = PROBES) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products of each query.
 
+    A query reads ``probes`` lists, or more where these hold too few of the true neighbours.
+
     Both tables hold ``vec_id, embedding``; vectors must have equal length. A
     query's own id is no candidate; equal scores go to the smaller id. Vectors
     that are null, zero or have null or non-finite components take no part. Equal
@@ -145,6 +206,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
     sample = np.array([r["v"] for r in drawn.collect()] or [items.first()["v"]])
     centroids = balanced_centroids(lift(sample, longest), max(2, int(LIST_SIZE * share)))
 
+    # A query's length doesn't change its order, so it is scaled to the vectors' length.
+    lift_query = lambda v: np.hstack([v / np.linalg.norm(v, axis=1)[:, None] * longest, np.zeros((len(v), 1))])
+
     def post(lists: int, ratio: float, is_query: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             graph = CentroidGraph(centroids)
@@ -152,10 +216,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
                 for i in range(0, len(batch), 2048):
                     part = batch.iloc[i : i + 2048]
                     v = np.stack(part["v"].to_numpy())
-                    # A query's length doesn't change its order, so it is scaled to the vectors' length.
-                    lifted = np.hstack([v / np.linalg.norm(v, axis=1)[:, None] * longest, np.zeros((len(v), 1))]) if is_query else lift(v, longest)
-                    ids, far = graph.search(lifted, lists)
-                    row, slot = np.nonzero(far <= far[:, :1] * ratio + 1e-9)
+                    ids, far = graph.search(lift_query(v) if is_query else lift(v, longest), lists, max(BEAM, 2 * lists))
+                    row, slot = np.nonzero(near_lists(far, ratio))
                     yield pd.DataFrame({"item": part["item"].to_numpy()[row], "v": part["v"].to_numpy()[row], "list": ids[row, slot]})
 
         return run
@@ -165,7 +227,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
     # Equal query vectors are searched once, under their smallest id.
     query_items = asked.groupBy("key", "v").agg(F.min("vec_id").alias("item")).select("item", "v", "key")
     query_items = stage_table(query_items, "query-vectors")
-    routed = stage_table(query_items.select("item", "v").mapInPandas(post(probes, PROBE_RATIO, True), shape), "routes")
+    measured = query_items.orderBy(F.xxhash64("item", F.lit(5)), "item").limit(MEASURED).collect()
+    if not measured:
+        return empty
+    asking = np.array([r["v"] for r in measured])
+    nearest = exact_neighbours(items, asking, np.array([r["key"] for r in measured]), k)
+    places = stage_table(nearest, "exact-neighbours").join(posted.select("item", "list"), "item").select("query", "item", "list")
+    wanted = np.array(places.collect(), np.int64).reshape(-1, 3)
+    reach = lists_to_read(CentroidGraph(centroids), lift_query(asking), wanted, probes) if len(wanted) else (probes, PROBE_RATIO)
+    routed = stage_table(query_items.select("item", "v").mapInPandas(post(*reach, True), shape), "routes")
 
     # Lists and their queries in blocks of bounded size: one row of counts for each centroid.
     blocks = lambda t, name: t.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from reelgraph.llm import chat, outliers, sharding, toxicity, vectors, warc
 
@@ -129,3 +130,18 @@ def test_nearest_vectors_against_brute_force(spark):
         assert len(found[q]) == 10 and q not in found[q]
     assert len(found) == 30 and hits >= 0.9 * 300
     assert vectors.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [4000, 12_000])
+def test_recall_holds_with_many_lists(spark, monkeypatch, n):
+    """Evenly spread vectors, whose neighbours lie in more lists the larger the table is."""
+    monkeypatch.setattr(vectors, "LIST_SIZE", 30)
+    v = np.random.default_rng(6).normal(size=(n, 64))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    assert len(vectors.balanced_centroids(v, 30)) > 100
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    found = vectors.nearest_vectors(table, table.where("vec_id % 40 = 0")).collect()
+    scores = v[::40] @ v.T
+    scores[np.arange(n // 40), np.arange(0, n, 40)] = -np.inf
+    best = {(40 * i, j) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for j in row}
+    assert len(best & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.92 * len(best)
