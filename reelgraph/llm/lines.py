@@ -1,6 +1,7 @@
 """Removal of lines that say what another line says, small changes aside.
 
-Every line gets a MinHash signature over its character shingles. Lines whose
+Equal lines are found by their hash, however short they are. All but the
+shortest also get a MinHash signature over their character shingles. Lines whose
 signatures share a band are compared exactly, similar ones are linked, and of
 each connected group of lines only the first stays.
 """
@@ -19,21 +20,22 @@ from reelgraph.llm.bpe import text_blocks
 from reelgraph.llm.similarity import band_hashes, mix, similar_classes
 from reelgraph.llm.staging import stage_table
 
-#: Characters in a shingle; unrelated lines share next to none of this length.
-SHINGLE_CHARS = 8
+#: Characters in a shingle (a power of two): few, so that a changed word in a short line leaves most of them.
+SHINGLE_CHARS = 4
+#: The same for signatures: unrelated lines share next to none of this length, so they don't meet in a band.
+#: Shorter lines have too few shingles to be similar without being equal.
+SIGNED_CHARS = 8
 THRESHOLD = 0.8
-#: Shorter lines (headings, list marks, closings) may repeat.
-LEAST_CHARS = 20
-BANDS, BAND_ROWS = 12, 4
+BANDS, BAND_ROWS = 16, 3
 
 _FACTORS = mix(np.arange(BANDS * BAND_ROWS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
-def line_shingles(text: str) -> np.ndarray:
-    """A hash of the eight characters that start at each place of ``text``."""
+def line_shingles(text: str, chars: int = SHINGLE_CHARS) -> np.ndarray:
+    """A hash of the ``chars`` characters that start at each place of ``text``."""
     h = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     factor, width = 0x100000001B3, 1
-    while width < SHINGLE_CHARS:
+    while width < chars:
         h = h[:-width] * np.uint64(factor) + h[width:]
         factor, width = factor * factor % 2**64, width * 2
     return mix(h)
@@ -44,16 +46,16 @@ def shingle_set(text: str) -> np.ndarray:
 
 
 def _line_signatures(lines: list[str]) -> np.ndarray:
-    """One row of minima for each line; every line is at least as long as a shingle."""
+    """One row of minima for each line; every line has at least ``SIGNED_CHARS`` characters."""
     size = np.array([len(x) for x in lines])
-    hashes = line_shingles("".join(lines))
+    hashes = line_shingles("".join(lines), SIGNED_CHARS)
     # Shingles that reach into the next line don't count.
     inside = np.ones(size.sum(), bool)
     ends = np.cumsum(size)
-    for i in range(1, SHINGLE_CHARS):
+    for i in range(1, SIGNED_CHARS):
         inside[ends - i] = False
     kept = (hashes[inside[: len(hashes)]] >> np.uint64(32)).astype(np.uint32)
-    starts = np.cumsum(size - (SHINGLE_CHARS - 1)) - (size - (SHINGLE_CHARS - 1))
+    starts = np.cumsum(size - (SIGNED_CHARS - 1)) - (size - (SIGNED_CHARS - 1))
     return np.stack([np.minimum.reduceat(kept * f, starts) for f in _FACTORS], axis=1).astype(np.uint64)
 
 
@@ -62,15 +64,17 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         owner, number, lines = [], [], []
         for i, text in enumerate(texts):
             for j, line in enumerate(text.split("\n")):
-                if len(line := line.strip(" ")) >= LEAST_CHARS:
+                if line.strip():
                     owner.append(i)
                     number.append(j)
-                    lines.append(line)
+                    lines.append(line.strip(" "))
         if not lines:
             continue
         nodes = np.array([xxhash.xxh64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines], np.uint64)
-        bands = band_hashes(_line_signatures(lines), BAND_ROWS)
-        ends = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
+        signed = np.array([len(x) >= SIGNED_CHARS for x in lines])
+        long = [x for x in lines if len(x) >= SIGNED_CHARS]
+        bands = band_hashes(_line_signatures(long), BAND_ROWS) if long else np.zeros((0, BANDS), np.int64)
+        ends = np.cumsum([0, *(signed * BANDS)]).astype(np.int32)
         yield pa.record_batch(
             [
                 block.column("doc_id").take(pa.array(owner)),
@@ -92,7 +96,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Lines are in one class if a chain links them in which neighbours are equal
     or have a Jaccard similarity of at least ``threshold`` over their character
     shingles. Lines count from 0 and are compared without spaces at their ends;
-    those under ``LEAST_CHARS`` characters are left alone. The first line of a
+    blank ones are left alone. The first line of a
     class, by ``doc_id`` and place, is not listed. Classes are 64-bit hashes.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")

@@ -96,6 +96,15 @@ def test_similar_lines_go_but_for_the_first(spark):
     }
 
 
+def test_short_lines_repeat_once_and_small_edits_count(spark):
+    rows = [
+        (1, "Menu\n-\n\nOrders placed before noon on working days are sent today from our warehouse in the old harbour"), (2, "Menu\n\n-\n\t\nown text"),
+        (3, "Orders placed before noon on working days are sent early from our warehouse in the old harbour\nMend"), (4, "Orders for large parcels go abroad by ship and need two more weeks to arrive"),
+    ]
+    left = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert left == {1: rows[0][1], 2: "\n\t\nown text", 3: "Mend", 4: rows[3][1]}
+
+
 def test_lines_of_odd_documents(odd_documents, no_documents):
     left = lines.drop_repeated_lines(odd_documents)
     assert {"gone", "kept", "size"} <= set(left.columns) and left.count() == 9
