@@ -4,7 +4,7 @@ A first transducer turns letters into symbols: word stems learned from labelled
 texts become insults with a weight, short word lists give threats, targets,
 negations and words of reported speech. A second one reads a clause's symbols
 and moves between plain, negated and reported speech, which changes how much an
-insult or threat counts. A document's clause totals give its score by a logistic
+insult or threat counts. A threat may stand before or after its target. A document's clause totals give its score by a logistic
 curve, also fitted on the labelled texts.
 """
 
@@ -36,7 +36,7 @@ COUNTED_STEMS = 300_000
 
 #: Words of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt destroy punish umbringen töten verletzen tuer frapper détruire matar golpear destruir"
-TARGETS = "you your he she they him her them du dich ihr euch tu toi vous ils tú usted ustedes ellos"
+TARGETS = "you your he she they him her them du dich dir ihr euch ihn ihnen tu te toi vous ils lui leur eux tú ti usted ustedes ellos ellas"
 NEGATIONS = "not never no isn't don't nicht nie kein keine pas jamais aucun nunca jamás ningún"
 REPORTS = "said says wrote claimed called sagte schrieb behauptete dit écrit prétend dijo escribió afirma"
 
@@ -82,28 +82,33 @@ class ClauseGrammar:
         return next((self.stems[word[:n]] for n in range(min(len(word), self.longest), 0, -1) if word[:n] in self.stems), 0.0)
 
     def clause(self, clause: str) -> tuple[float, float]:
-        state, insult, threat = PLAIN, 0.0, 0.0
+        # Threats of plain speech wait for a target.
+        state, insult, threat, waiting = PLAIN, 0.0, 0.0, 0
         for word in WORD.findall(clause):
             symbol = _GRAMMAR.get(word)
             if symbol == "threat":
                 threat += THREAT_WEIGHT[state]
+                waiting += state == PLAIN
             elif symbol:
                 state = MOVES.get((state, symbol), state)
-            else:
+                if state == AIMED:
+                    threat, waiting = threat + waiting * THREAT_WEIGHT[AIMED], 0
+            if symbol in (None, "threat"):
                 insult += self.weight(word) * EMPHASIS[state]
         return max(insult, 0.0), threat
 
     def totals(self, text: str) -> tuple[float, float]:
         """Clauses without a hit of the automaton count nothing and are not read."""
-        text, done, insult, threat = text.lower(), -1, 0.0, 0.0
+        text, done, insult, threat = text.lower(), 0, 0.0, 0.0
         for end, size in self.automaton.iter(text) if len(self.automaton) else ():
             start = end + 1 - size
             if start < done or (start and text[start - 1].isalpha()):
                 continue
-            begin = max(text.rfind(c, 0, start) for c in ".!?;:\n") + 1 if start < 2000 else max(text.rfind(c, start - 2000, start) for c in ".!?;:\n") + 1
+            # Back to the end of the last clause read, at most.
+            begin = max(done, *(text.rfind(c, done, start) + 1 for c in ".!?;:\n"))
             stop = CLAUSE_END.search(text, end)
             done = stop.start() if stop else len(text)
-            a, b = self.clause(text[max(begin, 0) : done])
+            a, b = self.clause(text[begin:done])
             insult, threat = insult + a, threat + b
         return insult, threat
 

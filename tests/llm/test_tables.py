@@ -70,6 +70,36 @@ def test_grammar_weighs_context():
     assert grammar.totals("oxymoron") == (0.0, 0.0) and grammar.totals("you, kill")[1] == 1.0
 
 
+def test_threats_count_before_and_after_their_target():
+    grammar = toxicity.ClauseGrammar({})
+    # Made-up threats.
+    for text in ("I will kill you", "Je vais te tuer.", "Te voy a matar", "You I will kill"):
+        assert grammar.totals(text)[1] == 1.0, text
+    for text in ("I will not kill you", "Kill the process.", "Kill the lights. You can stay"):
+        assert grammar.totals(text)[1] == 0.0, text
+
+
+def test_threat_words_keep_their_learned_weight():
+    assert toxicity.ClauseGrammar({"kill ": 2.0}).totals("kill")[0] == 2.0
+
+
+def test_long_clauses_are_read_once():
+    grammar = toxicity.ClauseGrammar({"moron": 2.0})
+    assert grammar.totals("moron. " + "word " * 1000 + "moron") == (4.0, 0.0)
+    assert grammar.totals("you " + "word " * 1000 + "moron") == (2.5, 0.0)
+
+
+def test_threats_alone_are_learned_from_labels(spark):
+    # Made-up threats, and the same words without a target.
+    rng, words = random.Random(9), [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    text = lambda bad: " ".join(rng.choices(words, k=40)) + (". I will kill you" if bad else ". I will kill the process")
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    new = spark.createDataFrame([(1, "now I will kill them"), (2, "now I will kill the lights")], "doc_id bigint, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(new, model).collect()}
+    assert scores[1] >= 0.7 and scores[2] < 0.3
+
+
 def test_toxicity_without_labels(odd_documents, no_documents, spark):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id bigint, text string, toxic int"))
     assert all(0 <= r["score"] < 0.7 for r in toxicity.toxicity_scores(odd_documents, model).collect())
