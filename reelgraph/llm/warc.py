@@ -38,7 +38,8 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: str = "1970-01-01T
     Of equal payloads of at least ``LEAST_SHARED_BYTES``, the row with the
     smallest id is stored in full and the others refer to it. A null html is an
     empty payload. Rows that repeat an id are one record each; those that repeat
-    the smallest id are all stored in full.
+    the smallest id are all stored in full, and so are those without an id,
+    whose record id names no page.
     """
     body = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", body.alias("html"), F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("bytes"))
@@ -56,7 +57,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: str = "1970-01-01T
     head = F.concat(
         F.lit(MAGIC.decode()),
         F.lit("WARC-Type: "), F.when(revisits, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {fetched_at}\r\nWARC-Target-URI: "), _one_line(F.col("url")),
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit("\r\nX-Payload-Length: "), F.col("bytes").cast("string"),

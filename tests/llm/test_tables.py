@@ -137,6 +137,15 @@ def test_archives_return_every_page(spark, scratch_dir):
         assert (found[page_id]["payload_bytes"], found[page_id]["payload_digest"]) == (len(body), hashlib.sha256(body).hexdigest())
 
 
+def test_pages_without_an_id_leave_the_others_readable(spark, scratch_dir):
+    pages = [(None, "u", "first"), (1, "u", "one"), (None, "u", "x" * 200), (2, "u", "x" * 200), (None, None, None), (3, "u", "three")]
+    folder = f"{scratch_dir}/archives-without-ids"
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), folder)
+    found = [(r["page_id"], r["payload_digest"]) for r in warc.record_report(warc.read_archives(spark, folder)).collect()]
+    digest = lambda html: hashlib.sha256((html or "").encode()).hexdigest()
+    assert sorted(found, key=str) == sorted([(i, digest(html)) for i, _, html in pages], key=str)
+
+
 def test_chain_skips_records_inside_payloads():
     starts, ends = np.array([0, 40, 100, 130]), np.array([100, 70, 200, -1])
     assert warc.reachable_records(starts, ends).tolist() == [True, False, True, False]
