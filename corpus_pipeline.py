@@ -3,30 +3,38 @@
 Each stage takes the session, the documents that the stage before it kept and
 the folder of tables. ``run`` applies them in order and writes each result to
 the session's shared folder, so that a stage starts from a table, not from the
-work of all earlier ones.
+work of all earlier ones. Each row is judged for itself, as ids may be missing or
+repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.llm import jobs, lines, near_dedup, outliers, packing, toxicity
-from reelgraph.llm.staging import stage_table
+from reelgraph.llm.staging import keyed_rows, stage_table
 from reelgraph.sources.tables import read_table
 
 
+def without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` returns; it gets them with a ``doc_id`` for each row."""
+    rows = keyed_rows(docs)
+    gone = rejected(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"))
+    return rows.join(stage_table(gone, name), "_row", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
-    scores = toxicity.toxicity_scores(docs, jobs.toxicity_model(spark, sf_dir))
-    toxic = scores.where(F.col("score") >= jobs.TOXIC_SCORE).select("doc_id").distinct()
-    return docs.join(stage_table(toxic, "toxic-documents"), "doc_id", "left_anti").select(docs.columns)
+    model = jobs.toxicity_model(spark, sf_dir)
+    return without(docs, lambda rows: toxicity.toxicity_scores(rows, model).where(F.col("score") >= jobs.TOXIC_SCORE), "toxic-documents")
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = outliers.quality_verdicts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stage_table(rejected, "rejected-documents"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: outliers.quality_verdicts(rows).where("not kept"), "rejected-documents")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +45,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stage_table(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: near_dedup.near_duplicates(rows).where("not kept"), "near-copies")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.bpe import text_blocks
 from reelgraph.llm.similarity import band_hashes, mix, similar_classes
-from reelgraph.llm.staging import stage_table
+from reelgraph.llm.staging import keyed_rows, stage_table
 
 #: Characters in a shingle (a power of two): few, so that a changed word in a short line leaves most of them.
 SHINGLE_CHARS = 4
@@ -124,14 +124,14 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``n_lines``, ``n_dropped``.
 
-    Other columns stay as they are, but for earlier ones of these two names; null and empty texts stay, and so do rows
-    without an id. A text whose lines all go becomes empty. Rows that repeat an
-    id lose the same lines.
+    Other columns stay as they are, but for earlier ones of these two names; null and empty texts stay. A text whose
+    lines all go becomes empty. Rows that repeat an id or have none are documents of their own; those without come last.
     """
-    gone = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    rows = keyed_rows(docs)
+    gone = repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text"), threshold).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.withColumnRenamed("doc_id", "of")
-    joined = docs.join(gone, docs["doc_id"].cast("bigint") == gone["of"], "left")
-    text, numbers = docs["text"], gone["gone"]
+    joined = rows.join(gone, rows["_row"] == gone["of"], "left")
+    text, numbers = rows["text"], gone["gone"]
     lines = F.split(text, "\n")
     left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(numbers, i)), "\n")
     new = {
@@ -139,5 +139,5 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
         "n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)),
         "n_dropped": F.when(numbers.isNull(), 0).otherwise(F.size(numbers)),
     }
-    kept = [new["text"].alias(c) if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = [new["text"].alias(c) if c == "text" else rows[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*kept, *[new[c].alias(c) for c in ("n_lines", "n_dropped")])

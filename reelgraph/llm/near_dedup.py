@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.bpe import text_blocks
 from reelgraph.llm.similarity import band_hashes, mix, similar_classes
-from reelgraph.llm.staging import stage_table
+from reelgraph.llm.staging import has_unique_ids, numbered_rows, stage_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -113,15 +113,32 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Documents are in one class if a chain of texts links them in which
     neighbours are equal or have a Jaccard similarity of at least ``threshold``
     over their sets of five-word shingles. The class is named by its smallest
-    ``doc_id``, which alone is kept. Null texts and texts without words are
-    classes of their own; texts of fewer than five words match only equal ones.
-    Rows that repeat an id share a class; ids must be whole numbers, and rows
-    with a null id are kept, without a class.
+    ``doc_id``, and one row of it is kept, which has this id. Null texts and
+    texts without words are classes of their own; texts of fewer than five words
+    match only equal ones. Of rows that repeat both id and text, at most one is
+    kept. Ids must be whole numbers; a class whose rows all have a null id has
+    no name.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.md5("text").alias("key"))
-    signed = stage_table(
-        keyed.where("doc_id is not null").mapInArrow(_signatures, "doc_id bigint, key string, bands array<bigint>"), "signatures"
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    if has_unique_ids(docs):
+        return _classes(docs, threshold)
+    rows = numbered_rows(docs)
+    found = stage_table(_classes(rows.select(F.col("_row").alias("doc_id"), "text"), threshold), "row-classes")
+    named = found.select(F.col("doc_id").alias("_row"), F.col("class_id").alias("_first"), "kept")
+    # Texts without words are not compared, but may be delivered twice too.
+    first = rows.where("doc_id is not null").groupBy("doc_id", F.md5("text")).agg(F.min("_row").alias("_row")).select("_row", F.lit(True).alias("_new"))
+    ids = rows.select("_row", "doc_id")
+    return (
+        ids.join(named, "_row").join(first, "_row", "left")
+        .join(ids.select(F.col("_row").alias("_first"), F.col("doc_id").alias("class_id")), "_first")
+        .select("doc_id", "class_id", (F.col("kept") & (F.col("doc_id").isNull() | F.col("_new").isNotNull())).alias("kept"))
     )
+
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """``near_duplicates`` of rows that each have an id of their own."""
+    keyed = docs.select("doc_id", "text", F.md5("text").alias("key"))
+    signed = stage_table(keyed.mapInArrow(_signatures, "doc_id bigint, key string, bands array<bigint>"), "signatures")
     worded = signed.where(F.size("bands") > 0)
     # Equal texts are one item, named by their smallest id.
     items = stage_table(
@@ -138,5 +155,4 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
     classed = signed.select("doc_id", F.when(F.size("bands") > 0, F.col("key")).alias("key")).join(named, "key", "left")
     out = classed.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    bare = keyed.where("doc_id is null").select("doc_id", F.lit(None).cast("bigint").alias("class_id"))
-    return out.union(bare).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
+    return out.withColumn("kept", F.col("doc_id") == F.col("class_id"))

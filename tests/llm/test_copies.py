@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from reelgraph.llm import lines, near_dedup, similarity
+import corpus_pipeline
+from reelgraph.llm import lines, near_dedup, similarity, toxicity
 
 
 def classes(links, ids):
@@ -110,3 +111,21 @@ def test_lines_of_odd_documents(odd_documents, no_documents):
     assert {"gone", "kept", "size"} <= set(left.columns) and left.count() == 9
     assert {r["doc_id"]: r["n_dropped"] for r in left.collect()} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 0, 7: 0, 8: 3}
     assert lines.drop_repeated_lines(no_documents).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged(spark, monkeypatch):
+    # Made-up insult; every text twice, under one id or none.
+    monkeypatch.setattr(corpus_pipeline.jobs, "toxicity_model", lambda *_: toxicity.ToxicityModel({"grulb": 9.0}, (-4.0, 4.0, 1.0)))
+    rng = random.Random(4)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(40))
+    a, b, c, bad = text(), text(), text(), "you grulb " + text()
+    rows = [(None, a), (None, a), (2, a), (2, a), (3, b), (3, b), (None, c), (None, bad), (5, bad), (5, c + " end"), (3, None), (3, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id bigint, text string, n_chars int")
+    found = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    clean = corpus_pipeline.drop_toxic(spark, docs, "")
+    assert found(clean) == sorted([x for x in rows if x[1] != bad], key=str)
+    assert found(corpus_pipeline.drop_near_copies(spark, clean, "")) == sorted([(2, a), (3, b), (5, c + " end"), (3, None), (3, None)], key=str)
+    assert found(corpus_pipeline.drop_repeated_lines(spark, clean.where("text is not null"), "")) == sorted([(2, a), (3, b), (5, c + " end")], key=str)
+    verdicts = near_dedup.near_duplicates(clean)
+    kept = sorted((r["doc_id"], r["class_id"]) for r in verdicts.where("kept").collect())
+    assert verdicts.count() == 10 and kept == [(2, 2), (3, 3), (3, 3), (5, 5)]
