@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import bpe, lines, near_dedup, outliers, packing, sharding, toxicity, vectors, warc
+from reelgraph.llm import bpe, collocations, lines, near_dedup, outliers, packing, sharding, toxicity, vectors, warc
 from reelgraph.session import new_state_dir
 from reelgraph.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut into training sequences, with checksums of the pieces."""
     return packing.piece_report(packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_path()))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
