@@ -33,7 +33,7 @@ COUNTERS = 500_000
 FILTER_BITS = 28
 #: Phrases in one row of a summary, so that a batch of rows stays small.
 ROW_PHRASES = 1024
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 NO_LANGUAGE = "und"
 
 BREAKS = ".,;:!?\n\x0b\x0c\r"
