@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import bpe, collocations, lines, near_dedup, outliers, packing, sharding, toxicity, vectors, warc
+from reelgraph.llm import bpe, collocations, lines, near_dedup, outliers, packing, ppm, sharding, toxicity, vectors, warc
 from reelgraph.session import new_state_dir
 from reelgraph.sources.tables import read_table
 
@@ -88,3 +88,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words of each language."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a byte model and under word counts, learned from nine tenths of all ids."""
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = ppm.text_scores(read_table(spark, folder, "documents"), ~unseen)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
