@@ -24,11 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.llm.bpe import text_blocks
+from reelgraph.llm.similarity import mix
 from reelgraph.llm.staging import stage_table
 
 #: Bytes of the longest context.
 ORDER = 5
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 12_000_000
+#: Bytes of text for each part that the windows are dealt into.
+PART_BYTES = 8_000_000
+#: Bytes of text whose places are scored in one step.
+STEP_BYTES = 1_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -65,15 +70,49 @@ def byte_windows(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np
     return windows[inside], starts
 
 
-def _asked_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, texts, learn in _by_block(batches):
-        windows, starts = byte_windows(texts)
-        counted = np.repeat(learn, np.diff([*starts, len(windows)]))
-        order = np.argsort(windows)
-        windows, counted = windows[order], counted[order]
-        first = np.flatnonzero(np.diff(windows, prepend=-1))
-        n = np.add.reduceat(counted.astype(np.int64), first)
-        yield pa.record_batch([pa.array(np.full(len(first), block)), pa.array(windows[first]), pa.array(n)], ["block", "window", "n"])
+def _part(windows: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(windows.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _asked_windows(parts: int):
+    """The distinct windows of each block, packed by part, and how often training texts hold them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts, learn in _by_block(batches):
+            windows, starts = byte_windows(texts)
+            # The lowest bit says whether the text is one to learn from.
+            windows = (windows << 1) | np.repeat(learn, np.diff([*starts, len(windows)]))
+            windows.sort()
+            first = np.flatnonzero(np.diff(windows >> 1, prepend=-1))
+            n = np.add.reduceat(windows & 1, first).astype(np.uint32)
+            windows = windows[first] >> 1
+            part = _part(windows, parts)
+            order = np.argsort(part, kind="stable")
+            windows, n, part = windows[order], n[order], part[order]
+            cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+            packed = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+            yield pa.record_batch(
+                [pa.array(np.full(len(cuts) - 1, block)), pa.array(part[cuts[:-1]]), packed(windows), packed(n)], ["block", "part", "windows", "n"]
+            )
+
+    return ask
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _window_counts(asked: pa.Table) -> pa.Table:
+    windows, of = np.unique(_unpacked(asked.column("windows"), np.int64), return_inverse=True)
+    return pa.table({"window": windows, "n": np.bincount(of, _unpacked(asked.column("n"), np.uint32)).astype(np.int64)})
+
+
+def _answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
+    order = np.argsort(judged.column("window").to_numpy())
+    windows, values = judged.column("window").to_numpy()[order], judged.column("value").to_numpy()[order].astype(np.float32)
+    found = [values[np.searchsorted(windows, np.frombuffer(x, np.int64))].tobytes() for x in asked.column("windows").to_pylist()]
+    none = pa.nulls(len(asked), pa.binary())
+    return pa.table({"block": asked.column("block"), "windows": asked.column("windows"), "values": pa.array(found, pa.binary()), "word": none, "c": none.cast(pa.int64())})
 
 
 def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,15 +172,18 @@ def trie_paths(windows: DataFrame, order: int = ORDER) -> DataFrame:
     """``(window, n, c, total, kinds, hidden)``: what the trie knows about each window, one array entry per order from 0.
 
     ``c`` is the count of the window's last byte after the context of that order; the rest describes the context.
+    A window that was met more than once never needs a shorter context: there its entries are 0.
     """
     nodes = stage_table(trie_nodes(windows, order), "trie-nodes")
     contexts = stage_table(trie_contexts(nodes), "trie-contexts")
-    steps = windows.select("window", "n", F.explode(F.sequence(F.lit(0), F.lit(order))).alias("o"))
+    steps = windows.select("window", "n", F.explode(F.sequence(F.when(F.col("n") > 1, order).otherwise(0), F.lit(order))).alias("o"))
     steps = steps.withColumn("node", _key(F.col("o"), _last_bytes(F.col("window"), F.col("o") + 1)))
     steps = steps.withColumn("context", _key(F.col("o"), F.shiftright(_content("node"), 8)))
     known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("c", "total", "kinds", "hidden")]
     found = steps.join(nodes, "node", "left").join(contexts, "context", "left").select("window", "n", F.struct("o", *known).alias("step"))
     path = found.groupBy("window", "n").agg(F.array_sort(F.collect_list("step")).alias("path"))
+    shorter = F.array_repeat(F.expr("named_struct('o', 0, 'c', 0L, 'total', 0L, 'kinds', 0L, 'hidden', 0L)"), order)
+    path = path.withColumn("path", F.when(F.col("n") > 1, F.concat(shorter, "path")).otherwise(F.col("path")))
     return path.select("window", "n", "path.c", "path.total", "path.kinds", "path.hidden")
 
 
@@ -224,26 +266,30 @@ def _scored(train_tokens: int, train_kinds: int, train_texts: int):
         return np.log10((c + SMOOTHING) / (train_tokens + SMOOTHING * (train_kinds + 1)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = block.column("words").to_pylist()
-        windows, starts = byte_windows(texts)
-        known = answers.filter(pc.is_valid(answers.column("window")))
-        order = np.argsort(known.column("window").to_numpy())
-        place = np.searchsorted(known.column("window").to_numpy()[order], windows)
-        score = np.add.reduceat(known.column("value").to_numpy()[order][place], starts)
-
-        words = [t.split() for t in texts]
-        size = np.array([len(of) for of in words], np.int64)
-        named = pa.array([w for of in words for w in of], pa.binary()).dictionary_encode()
-        known = answers.filter(pc.is_valid(answers.column("word")))
-        place = pc.index_in(named.dictionary, value_set=known.column("word").combine_chunks()).to_numpy()
-        count = known.column("value").to_numpy()[place][named.indices.to_numpy()] if len(named) else np.zeros(0)
-        # The end of a text is a token of its own.
-        of = np.repeat(np.arange(len(texts)), size)
-        base_score = np.bincount(of, base(count), len(texts)) + base(np.array(float(train_texts)))
-        n_known = np.bincount(of, count > 0, len(texts)).astype(np.int64) + (train_texts > 0)
+        about_windows = answers.filter(pc.is_valid(answers.column("windows")))
+        asked, values = _unpacked(about_windows.column("windows"), np.int64), _unpacked(about_windows.column("values"), np.float32)
+        order = np.argsort(asked)
+        asked, values = asked[order], values[order].astype(np.float64)
+        about_words = answers.filter(pc.is_valid(answers.column("word")))
+        known, count = about_words.column("word").combine_chunks(), about_words.column("c").to_numpy()
+
+        rows, texts = [], block.column("words").to_pylist()
+        step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
+        edges = np.flatnonzero(np.diff(step, prepend=-1))
+        for a, b in zip(edges, [*edges[1:], len(texts)]):
+            windows, starts = byte_windows(texts[a:b])
+            score = np.add.reduceat(values[np.searchsorted(asked, windows)], starts)
+            words = [t.split() for t in texts[a:b]]
+            size = np.array([len(of) for of in words], np.int64)
+            place = pc.index_in(pa.array([w for of in words for w in of], pa.binary()), value_set=known).to_numpy()
+            c, of = count[place] if len(place) else np.zeros(0), np.repeat(np.arange(b - a), size)
+            # The end of a text is a token of its own.
+            base_score = np.bincount(of, base(c), b - a) + base(np.array(float(train_texts)))
+            rows.append((size + 1, np.bincount(of, c > 0, b - a).astype(np.int64) + (train_texts > 0), base_score, score))
+        n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*rows))
         return pa.table(
             {
-                "doc_id": block.column("doc_id"), "learned": block.column("learn"), "n_tokens": size + 1, "n_known": n_known,
+                "doc_id": block.column("doc_id"), "learned": block.column("learn"), "n_tokens": n_tokens, "n_known": n_known,
                 "train_tokens": np.full(len(texts), train_tokens), "base_score": base_score, "score": score,
             }
         )
@@ -263,23 +309,28 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_id {id_type}, learn boolean, words binary"), "word-blocks")
-    asked = stage_table(texts.mapInArrow(_asked_windows, "block bigint, window bigint, n bigint"), "asked-windows")
+    parts = 1 + (texts.agg(F.sum(F.octet_length("words") + 1)).first()[0] or 0) // PART_BYTES
+    asked = stage_table(texts.mapInArrow(_asked_windows(parts), "block bigint, part bigint, windows binary, n binary"), "asked-windows")
     words = stage_table(texts.mapInArrow(_asked_words, "block bigint, word binary, n bigint"), "asked-words")
 
-    paths = stage_table(trie_paths(asked.groupBy("window").agg(F.sum("n").alias("n"))), "trie-paths")
+    windows = stage_table(asked.groupBy("part").applyInArrow(_window_counts, "window bigint, n bigint"), "window-counts")
+    paths = stage_table(trie_paths(windows), "trie-paths")
     met = escape_counts(paths)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column("window"), pa.array(log_probabilities(Path(batch, ORDER), met))], ["window", "value"])
+            windows, values = batch.column("window"), log_probabilities(Path(batch, ORDER), met)
+            yield pa.record_batch([pa.array(_part(windows.to_numpy(), parts)), windows, pa.array(values)], ["part", "window", "value"])
 
-    judged = paths.mapInArrow(judge, "window bigint, value double")
+    judged = paths.mapInArrow(judge, "part bigint, window bigint, value double")
     counted = stage_table(words.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     seen = counted.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     train_texts = texts.where("learn").count()
 
-    about_windows = asked.join(judged, "window").select("block", F.lit(None).cast("binary").alias("word"), "window", "value")
-    about_words = words.join(counted, "word").select("block", "word", F.lit(None).cast("bigint").alias("window"), F.col("c").cast("double").alias("value"))
+    answer = "block bigint, windows binary, values binary, word binary, c bigint"
+    about_windows = asked.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_answers, answer)
+    none = F.lit(None).cast("binary")
+    about_words = words.join(counted, "word").select("block", none.alias("windows"), none.alias("values"), "word", "c")
     score = _scored(seen["n"] + train_texts, seen["kinds"] + (train_texts > 0), train_texts)
     return texts.groupBy("block").cogroup(about_windows.union(about_words).groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -70,7 +70,7 @@ def test_scores_equal_a_plain_model(scored):
         counts.update([*plain_stream(t), "\n"])
     for i, t in [*enumerate(TRAIN), *enumerate(OTHER, 100)]:
         tokens, row = [*plain_stream(t), "\n"], found[i]
-        assert row["score"] == pytest.approx(model.score(t), rel=1e-9)
+        assert row["score"] == pytest.approx(model.score(t), rel=1e-6)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(tokens), sum(w in counts for w in tokens), counts.total())
         assert row["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for w in tokens))
     assert len(found) == len(TRAIN) + len(OTHER)
