@@ -14,11 +14,12 @@ come back to it through one join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ BLOCK_CHARS = 12_000_000
 #: Bytes of text for each part that the windows are dealt into.
 PART_BYTES = 8_000_000
 #: Bytes of text whose places are scored in one step.
-STEP_BYTES = 1_000_000
+STEP_BYTES = 4_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -74,6 +75,17 @@ def _part(windows: np.ndarray, parts: int) -> np.ndarray:
     return (mix(windows.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def _packed(block: int, part: np.ndarray, n: np.ndarray, pack: Callable[[int, int], bytes]) -> pa.RecordBatch:
+    """One row for each part of a block's keys: the keys as ``pack`` joins them, and their counts."""
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+    rows = list(zip(cuts, cuts[1:]))
+    keys, counts = [pack(a, b) for a, b in rows], [n[a:b].astype(np.uint32).tobytes() for a, b in rows]
+    return pa.record_batch(
+        [pa.array(np.full(len(rows), block)), pa.array(part[cuts[:-1]]), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
+        ["block", "part", "keys", "n"],
+    )
+
+
 def _asked_windows(parts: int):
     """The distinct windows of each block, packed by part, and how often training texts hold them."""
 
@@ -84,45 +96,71 @@ def _asked_windows(parts: int):
             windows = (windows << 1) | np.repeat(learn, np.diff([*starts, len(windows)]))
             windows.sort()
             first = np.flatnonzero(np.diff(windows >> 1, prepend=-1))
-            n = np.add.reduceat(windows & 1, first).astype(np.uint32)
+            n = np.add.reduceat(windows & 1, first)
             windows = windows[first] >> 1
             part = _part(windows, parts)
             order = np.argsort(part, kind="stable")
-            windows, n, part = windows[order], n[order], part[order]
-            cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
-            packed = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-            yield pa.record_batch(
-                [pa.array(np.full(len(cuts) - 1, block)), pa.array(part[cuts[:-1]]), packed(windows), packed(n)], ["block", "part", "windows", "n"]
-            )
+            windows = windows[order]
+            yield _packed(block, part[order], n[order], lambda a, b: windows[a:b].tobytes())
 
     return ask
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _asked_words(parts: int):
+    """The same for words; they are packed with a space between them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts, learn in _by_block(batches):
+            split = [t.split() for t in texts]
+            words = pa.table({"word": pa.array([w for of in split for w in of], pa.binary()), "n": np.repeat(learn, [len(of) for of in split]).astype(np.int64)})
+            found = words.group_by("word").aggregate([("n", "sum")])
+            words = found.column("word").to_pylist()
+            part = np.array([xxhash.xxh64_intdigest(w) % parts for w in words], np.int64)
+            order = np.argsort(part, kind="stable")
+            yield _packed(block, part[order], found.column("n_sum").to_numpy()[order], lambda a, b: b" ".join(words[i] for i in order[a:b]))
+
+    return ask
+
+
+def _windows(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+
+
+def _words(packed: pa.ChunkedArray) -> pa.Array:
+    return pa.array(b" ".join(packed.to_pylist()).split(), pa.binary())
+
+
+def _counts(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.uint32).astype(np.int64)
 
 
 def _window_counts(asked: pa.Table) -> pa.Table:
-    windows, of = np.unique(_unpacked(asked.column("windows"), np.int64), return_inverse=True)
-    return pa.table({"window": windows, "n": np.bincount(of, _unpacked(asked.column("n"), np.uint32)).astype(np.int64)})
+    found = pa.table({"window": _windows(asked.column("keys")), "n": _counts(asked.column("n"))})
+    return found.group_by("window").aggregate([("n", "sum")]).rename_columns(["window", "n"])
+
+
+def _word_counts(asked: pa.Table) -> pa.Table:
+    """One row for a part: its words, packed again, and the count of each in the training texts."""
+    found = pa.table({"word": _words(asked.column("keys")), "n": _counts(asked.column("n"))}).group_by("word").aggregate([("n", "sum")])
+    n = found.column("n_sum").to_numpy()
+    packed = [[asked.column("part")[0].as_py()], [b" ".join(found.column("word").to_pylist())], [n.tobytes()], [int(n.sum())], [int((n > 0).sum())]]
+    return pa.table(packed, ["part", "words", "c", "total", "kinds"])
+
+
+def _answers(asked: pa.Table, keys: pa.Array, values: np.ndarray, unpack: Callable[[pa.ChunkedArray], pa.Array], about_words: bool) -> pa.Table:
+    """For each row of ``asked`` the values of its keys."""
+    found = [values[pc.index_in(pa.array(unpack(asked.column("keys").slice(i, 1))), value_set=keys).to_numpy()].tobytes() for i in range(len(asked))]
+    return pa.table({"block": asked.column("block"), "about_words": [about_words] * len(asked), "keys": asked.column("keys"), "found": pa.array(found, pa.binary())})
 
 
-def _answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
-    order = np.argsort(judged.column("window").to_numpy())
-    windows, values = judged.column("window").to_numpy()[order], judged.column("value").to_numpy()[order].astype(np.float32)
-    found = [values[np.searchsorted(windows, np.frombuffer(x, np.int64))].tobytes() for x in asked.column("windows").to_pylist()]
-    none = pa.nulls(len(asked), pa.binary())
-    return pa.table({"block": asked.column("block"), "windows": asked.column("windows"), "values": pa.array(found, pa.binary()), "word": none, "c": none.cast(pa.int64())})
+def _window_answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
+    values = judged.column("value").to_numpy().astype(np.float32)
+    return _answers(asked, judged.column("window").combine_chunks(), values, _windows, False)
 
 
-def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, texts, learn in _by_block(batches):
-        words = [t.split() for t in texts]
-        every = pa.array([w for of in words for w in of], pa.binary())
-        learned = pa.array(np.repeat(learn, [len(of) for of in words]).astype(np.int64))
-        found = pa.table({"word": every, "n": learned}).group_by("word").aggregate([("n", "sum")])
-        found = pa.table({"block": np.full(len(found), block), "word": found.column("word"), "n": found.column("n_sum")})
-        yield from found.to_batches()
+def _word_answers(asked: pa.Table, counted: pa.Table) -> pa.Table:
+    counts = np.frombuffer(counted.column("c")[0].as_py(), np.int64)
+    return _answers(asked, _words(counted.column("words")), counts, _words, True)
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
@@ -266,19 +304,17 @@ def _scored(train_tokens: int, train_kinds: int, train_texts: int):
         return np.log10((c + SMOOTHING) / (train_tokens + SMOOTHING * (train_kinds + 1)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        about_windows = answers.filter(pc.is_valid(answers.column("windows")))
-        asked, values = _unpacked(about_windows.column("windows"), np.int64), _unpacked(about_windows.column("values"), np.float32)
-        order = np.argsort(asked)
-        asked, values = asked[order], values[order].astype(np.float64)
-        about_words = answers.filter(pc.is_valid(answers.column("word")))
-        known, count = about_words.column("word").combine_chunks(), about_words.column("c").to_numpy()
+        about_words = answers.column("about_words")
+        of_windows, of_words = answers.filter(pc.invert(about_words)), answers.filter(about_words)
+        asked, values = pa.array(_windows(of_windows.column("keys"))), np.frombuffer(b"".join(of_windows.column("found").to_pylist()), np.float32)
+        known, count = _words(of_words.column("keys")), np.frombuffer(b"".join(of_words.column("found").to_pylist()), np.int64)
 
         rows, texts = [], block.column("words").to_pylist()
         step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
         edges = np.flatnonzero(np.diff(step, prepend=-1))
         for a, b in zip(edges, [*edges[1:], len(texts)]):
             windows, starts = byte_windows(texts[a:b])
-            score = np.add.reduceat(values[np.searchsorted(asked, windows)], starts)
+            score = np.add.reduceat(values[pc.index_in(pa.array(windows), value_set=asked).to_numpy()].astype(np.float64), starts)
             words = [t.split() for t in texts[a:b]]
             size = np.array([len(of) for of in words], np.int64)
             place = pc.index_in(pa.array([w for of in words for w in of], pa.binary()), value_set=known).to_numpy()
@@ -310,8 +346,9 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_id {id_type}, learn boolean, words binary"), "word-blocks")
     parts = 1 + (texts.agg(F.sum(F.octet_length("words") + 1)).first()[0] or 0) // PART_BYTES
-    asked = stage_table(texts.mapInArrow(_asked_windows(parts), "block bigint, part bigint, windows binary, n binary"), "asked-windows")
-    words = stage_table(texts.mapInArrow(_asked_words, "block bigint, word binary, n bigint"), "asked-words")
+    packed = "block bigint, part bigint, keys binary, n binary"
+    asked = stage_table(texts.mapInArrow(_asked_windows(parts), packed), "asked-windows")
+    words = stage_table(texts.mapInArrow(_asked_words(parts), packed), "asked-words")
 
     windows = stage_table(asked.groupBy("part").applyInArrow(_window_counts, "window bigint, n bigint"), "window-counts")
     paths = stage_table(trie_paths(windows), "trie-paths")
@@ -323,15 +360,15 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
             yield pa.record_batch([pa.array(_part(windows.to_numpy(), parts)), windows, pa.array(values)], ["part", "window", "value"])
 
     judged = paths.mapInArrow(judge, "part bigint, window bigint, value double")
-    counted = stage_table(words.groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
-    seen = counted.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
+    counts = "part bigint, words binary, c binary, total bigint, kinds bigint"
+    counted = stage_table(words.groupBy("part").applyInArrow(_word_counts, counts), "word-counts")
+    seen = counted.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
     train_texts = texts.where("learn").count()
 
-    answer = "block bigint, windows binary, values binary, word binary, c bigint"
-    about_windows = asked.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_answers, answer)
-    none = F.lit(None).cast("binary")
-    about_words = words.join(counted, "word").select("block", none.alias("windows"), none.alias("values"), "word", "c")
-    score = _scored(seen["n"] + train_texts, seen["kinds"] + (train_texts > 0), train_texts)
-    return texts.groupBy("block").cogroup(about_windows.union(about_words).groupBy("block")).applyInArrow(
+    answer = "block bigint, about_words boolean, keys binary, found binary"
+    answers = asked.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_window_answers, answer)
+    answers = answers.union(words.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(_word_answers, answer))
+    score = _scored(seen["total"] + train_texts, seen["kinds"] + (train_texts > 0), train_texts)
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
