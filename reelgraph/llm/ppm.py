@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,44 @@ PRIOR = 2.0
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
+def _compressed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def _plain(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
+def _packed_numbers(x: np.ndarray) -> bytes:
+    """Steps between neighbours, all first bytes before all second ones: for sorted or small numbers most are zeros."""
+    return _compressed(np.diff(x, prepend=0).astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(_plain(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).reshape(-1).view(np.int64))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with their words in lower case, one space apart, numbered by blocks of bounded size."""
+    """Texts in blocks of bounded size, one row each: their words in lower case, one space apart, a line for each text."""
     number = TaskContext.get().partitionId() << 32
     for block, texts in text_blocks(batches, BLOCK_CHARS):
         words = [b" ".join(t.encode("utf-8", "surrogatepass").translate(_FOLD).split()) for t in texts]
         number += 1
+        ids, learn = ([column.to_pylist()] for column in (block.column("doc_id"), block.column("learn")))
+        lines = b"\n".join(words)
         yield pa.record_batch(
-            [pa.array(np.full(len(texts), number)), block.column("doc_id"), block.column("learn"), pa.array(words, pa.binary())],
-            ["block", "doc_id", "learn", "words"],
+            [pa.array([number]), pa.array(ids, pa.list_(block.column("doc_id").type)), pa.array(learn), pa.array([len(lines) + 1]), pa.array([_compressed(lines)])],
+            ["block", "doc_ids", "learn", "size", "words"],
         )
 
 
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    for batch in batches:
+        for block, learn, words in zip(batch.column("block"), batch.column("learn"), batch.column("words")):
+            yield block.as_py(), _plain(words.as_py()).split(b"\n"), np.array(learn.as_py())
+
+
 def byte_windows(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of every text, and a line break after it: itself below the ``order`` bytes before it, in one number.
 
@@ -79,7 +106,7 @@ def _packed(block: int, part: np.ndarray, n: np.ndarray, pack: Callable[[int, in
     """One row for each part of a block's keys: the keys as ``pack`` joins them, and their counts."""
     cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
     rows = list(zip(cuts, cuts[1:]))
-    keys, counts = [pack(a, b) for a, b in rows], [n[a:b].astype(np.uint32).tobytes() for a, b in rows]
+    keys, counts = [pack(a, b) for a, b in rows], [_packed_numbers(n[a:b]) for a, b in rows]
     return pa.record_batch(
         [pa.array(np.full(len(rows), block)), pa.array(part[cuts[:-1]]), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
         ["block", "part", "keys", "n"],
@@ -101,7 +128,7 @@ def _asked_windows(parts: int):
             part = _part(windows, parts)
             order = np.argsort(part, kind="stable")
             windows = windows[order]
-            yield _packed(block, part[order], n[order], lambda a, b: windows[a:b].tobytes())
+            yield _packed(block, part[order], n[order], lambda a, b: _packed_numbers(windows[a:b]))
 
     return ask
 
@@ -117,59 +144,50 @@ def _asked_words(parts: int):
             words = found.column("word").to_pylist()
             part = np.array([xxhash.xxh64_intdigest(w) % parts for w in words], np.int64)
             order = np.argsort(part, kind="stable")
-            yield _packed(block, part[order], found.column("n_sum").to_numpy()[order], lambda a, b: b" ".join(words[i] for i in order[a:b]))
+            yield _packed(block, part[order], found.column("n_sum").to_numpy()[order], lambda a, b: _packed_words([words[i] for i in order[a:b]]))
 
     return ask
 
 
-def _windows(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+def _packed_words(words: list[bytes]) -> bytes:
+    return _compressed(b" ".join(words))
 
 
-def _words(packed: pa.ChunkedArray) -> pa.Array:
-    return pa.array(b" ".join(packed.to_pylist()).split(), pa.binary())
+def _integers(packed: pa.ChunkedArray) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *[_numbers(x) for x in packed.to_pylist()]]))
 
 
-def _counts(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), np.uint32).astype(np.int64)
+def _words(packed: pa.ChunkedArray) -> pa.Array:
+    return pa.array([w for x in packed.to_pylist() for w in _plain(x).split()], pa.binary())
 
 
 def _window_counts(asked: pa.Table) -> pa.Table:
-    found = pa.table({"window": _windows(asked.column("keys")), "n": _counts(asked.column("n"))})
+    found = pa.table({"window": _integers(asked.column("keys")), "n": _integers(asked.column("n"))})
     return found.group_by("window").aggregate([("n", "sum")]).rename_columns(["window", "n"])
 
 
 def _word_counts(asked: pa.Table) -> pa.Table:
     """One row for a part: its words, packed again, and the count of each in the training texts."""
-    found = pa.table({"word": _words(asked.column("keys")), "n": _counts(asked.column("n"))}).group_by("word").aggregate([("n", "sum")])
+    found = pa.table({"word": _words(asked.column("keys")), "n": _integers(asked.column("n"))}).group_by("word").aggregate([("n", "sum")])
     n = found.column("n_sum").to_numpy()
-    packed = [[asked.column("part")[0].as_py()], [b" ".join(found.column("word").to_pylist())], [n.tobytes()], [int(n.sum())], [int((n > 0).sum())]]
+    packed = [[asked.column("part")[0].as_py()], [_packed_words(found.column("word").to_pylist())], [_packed_numbers(n)], [int(n.sum())], [int((n > 0).sum())]]
     return pa.table(packed, ["part", "words", "c", "total", "kinds"])
 
 
-def _answers(asked: pa.Table, keys: pa.Array, values: np.ndarray, unpack: Callable[[pa.ChunkedArray], pa.Array], about_words: bool) -> pa.Table:
+def _answers(asked: pa.Table, keys: pa.Array, values: np.ndarray, unpack: Callable, pack: Callable, about_words: bool) -> pa.Table:
     """For each row of ``asked`` the values of its keys."""
-    found = [values[pc.index_in(pa.array(unpack(asked.column("keys").slice(i, 1))), value_set=keys).to_numpy()].tobytes() for i in range(len(asked))]
+    found = [pack(values[pc.index_in(unpack(asked.column("keys").slice(i, 1)), value_set=keys).to_numpy()]) for i in range(len(asked))]
     return pa.table({"block": asked.column("block"), "about_words": [about_words] * len(asked), "keys": asked.column("keys"), "found": pa.array(found, pa.binary())})
 
 
 def _window_answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
     values = judged.column("value").to_numpy().astype(np.float32)
-    return _answers(asked, judged.column("window").combine_chunks(), values, _windows, False)
+    return _answers(asked, judged.column("window").combine_chunks(), values, _integers, lambda x: x.tobytes(), False)
 
 
 def _word_answers(asked: pa.Table, counted: pa.Table) -> pa.Table:
-    counts = np.frombuffer(counted.column("c")[0].as_py(), np.int64)
-    return _answers(asked, _words(counted.column("words")), counts, _words, True)
-
-
-def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        edges = np.flatnonzero(np.diff(blocks, prepend=-1))
-        for a, b in zip(edges, [*edges[1:], len(blocks)]):
-            part = batch.slice(a, b - a)
-            yield int(blocks[a]), part.column("words").to_pylist(), part.column("learn").to_numpy(zero_copy_only=False)
+    counts = _numbers(counted.column("c")[0].as_py())
+    return _answers(asked, _words(counted.column("words")), counts, _words, _packed_numbers, True)
 
 
 # --- the trie as tables: a node or context is its order in the top byte and its bytes below ----
@@ -306,10 +324,10 @@ def _scored(train_tokens: int, train_kinds: int, train_texts: int):
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         about_words = answers.column("about_words")
         of_windows, of_words = answers.filter(pc.invert(about_words)), answers.filter(about_words)
-        asked, values = pa.array(_windows(of_windows.column("keys"))), np.frombuffer(b"".join(of_windows.column("found").to_pylist()), np.float32)
-        known, count = _words(of_words.column("keys")), np.frombuffer(b"".join(of_words.column("found").to_pylist()), np.int64)
+        asked, values = _integers(of_windows.column("keys")), np.frombuffer(b"".join(of_windows.column("found").to_pylist()), np.float32)
+        known, count = _words(of_words.column("keys")), _integers(of_words.column("found")).to_numpy()
 
-        rows, texts = [], block.column("words").to_pylist()
+        rows, texts = [], _plain(block.column("words")[0].as_py()).split(b"\n")
         step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
         edges = np.flatnonzero(np.diff(step, prepend=-1))
         for a, b in zip(edges, [*edges[1:], len(texts)]):
@@ -325,7 +343,7 @@ def _scored(train_tokens: int, train_kinds: int, train_texts: int):
         n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*rows))
         return pa.table(
             {
-                "doc_id": block.column("doc_id"), "learned": block.column("learn"), "n_tokens": n_tokens, "n_known": n_known,
+                "doc_id": block.column("doc_ids")[0].values, "learned": block.column("learn")[0].values, "n_tokens": n_tokens, "n_known": n_known,
                 "train_tokens": np.full(len(texts), train_tokens), "base_score": base_score, "score": score,
             }
         )
@@ -344,8 +362,8 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
-    texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_id {id_type}, learn boolean, words binary"), "word-blocks")
-    parts = 1 + (texts.agg(F.sum(F.octet_length("words") + 1)).first()[0] or 0) // PART_BYTES
+    texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_ids array<{id_type}>, learn array<boolean>, size bigint, words binary"), "word-blocks")
+    parts = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
     packed = "block bigint, part bigint, keys binary, n binary"
     asked = stage_table(texts.mapInArrow(_asked_windows(parts), packed), "asked-windows")
     words = stage_table(texts.mapInArrow(_asked_words(parts), packed), "asked-words")
@@ -363,7 +381,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     counts = "part bigint, words binary, c binary, total bigint, kinds bigint"
     counted = stage_table(words.groupBy("part").applyInArrow(_word_counts, counts), "word-counts")
     seen = counted.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
-    train_texts = texts.where("learn").count()
+    train_texts = rows.where("learn").count()
 
     answer = "block bigint, about_words boolean, keys binary, found binary"
     answers = asked.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_window_answers, answer)
