@@ -31,11 +31,11 @@ from reelgraph.llm.staging import stage_table
 
 #: Bytes of the longest context.
 ORDER = 5
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 #: Bytes of text for each part that the windows are dealt into.
 PART_BYTES = 8_000_000
-#: Bytes of text whose places are scored in one step.
-STEP_BYTES = 4_000_000
+#: Bytes of text whose places are looked at in one step.
+STEP_BYTES = 1_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -113,38 +113,54 @@ def _packed(block: int, part: np.ndarray, n: np.ndarray, pack: Callable[[int, in
     )
 
 
-def _asked_windows(parts: int):
-    """The distinct windows of each block, packed by part, and how often training texts hold them."""
+def _steps(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of bounded size."""
+    step = np.cumsum([len(t) + 1 for t in texts]) // STEP_BYTES
+    edges = np.flatnonzero(np.diff(step, prepend=-1))
+    return zip(edges, [*edges[1:], len(texts)])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts, learn in _by_block(batches):
-            windows, starts = byte_windows(texts)
-            # The lowest bit says whether the text is one to learn from.
-            windows = (windows << 1) | np.repeat(learn, np.diff([*starts, len(windows)]))
-            windows.sort()
-            first = np.flatnonzero(np.diff(windows >> 1, prepend=-1))
-            n = np.add.reduceat(windows & 1, first)
-            windows = windows[first] >> 1
-            part = _part(windows, parts)
-            order = np.argsort(part, kind="stable")
-            windows = windows[order]
-            yield _packed(block, part[order], n[order], lambda a, b: _packed_numbers(windows[a:b]))
 
-    return ask
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the sorted ``keys`` once, with the sum of its ``n``."""
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n, first)
+
+
+def _distinct_windows(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part, the window and the number of its places in training texts, for each distinct window, by part."""
+    found = []
+    for a, b in _steps(texts):
+        windows, starts = byte_windows(texts[a:b])
+        # The lowest bit says whether the text is one to learn from.
+        windows = (windows << 1) | np.repeat(learn[a:b], np.diff([*starts, len(windows)]))
+        windows.sort()
+        found.append(_summed(windows >> 1, windows & 1))
+    windows, n = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(windows)
+    windows, n = _summed(windows[order], n[order])
+    part = _part(windows, parts)
+    order = np.argsort(part, kind="stable")
+    return part[order], windows[order], n[order]
+
+
+def _distinct_words(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The same for words."""
+    split = [t.split() for t in texts]
+    named = pa.array([w for of in split for w in of], pa.binary()).dictionary_encode()
+    words = named.dictionary.to_pylist()
+    n = np.bincount(named.indices.to_numpy(), np.repeat(learn, [len(of) for of in split]), len(words)).astype(np.int64)
+    part = np.array([xxhash.xxh64_intdigest(w) % parts for w in words], np.int64)
+    order = np.argsort(part, kind="stable")
+    return part[order], [words[i] for i in order], n[order]
 
 
-def _asked_words(parts: int):
-    """The same for words; they are packed with a space between them."""
+def _asked(parts: int, distinct: Callable, pack: Callable):
+    """The distinct windows or words of each block, packed by part, and how often training texts hold them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts, learn in _by_block(batches):
-            split = [t.split() for t in texts]
-            words = pa.table({"word": pa.array([w for of in split for w in of], pa.binary()), "n": np.repeat(learn, [len(of) for of in split]).astype(np.int64)})
-            found = words.group_by("word").aggregate([("n", "sum")])
-            words = found.column("word").to_pylist()
-            part = np.array([xxhash.xxh64_intdigest(w) % parts for w in words], np.int64)
-            order = np.argsort(part, kind="stable")
-            yield _packed(block, part[order], found.column("n_sum").to_numpy()[order], lambda a, b: _packed_words([words[i] for i in order[a:b]]))
+            part, keys, n = distinct(texts, learn, parts)
+            yield _packed(block, part, n, lambda a, b: pack(keys[a:b]))
 
     return ask
 
@@ -175,9 +191,9 @@ def _word_counts(asked: pa.Table) -> pa.Table:
 
 
 def _answers(asked: pa.Table, keys: pa.Array, values: np.ndarray, unpack: Callable, pack: Callable, about_words: bool) -> pa.Table:
-    """For each row of ``asked`` the values of its keys."""
+    """For each row of ``asked`` the values of its keys, in their order."""
     found = [pack(values[pc.index_in(unpack(asked.column("keys").slice(i, 1)), value_set=keys).to_numpy()]) for i in range(len(asked))]
-    return pa.table({"block": asked.column("block"), "about_words": [about_words] * len(asked), "keys": asked.column("keys"), "found": pa.array(found, pa.binary())})
+    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "about_words": [about_words] * len(asked), "found": pa.array(found, pa.binary())})
 
 
 def _window_answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
@@ -317,22 +333,24 @@ def log_probabilities(path: Path, met: np.ndarray) -> np.ndarray:
 
 # --- scores of texts ----------------------------------------------------------------------------
 
-def _scored(train_tokens: int, train_kinds: int, train_texts: int):
+def _scored(parts: int, train_tokens: int, train_kinds: int, train_texts: int):
     def base(c: np.ndarray) -> np.ndarray:
         return np.log10((c + SMOOTHING) / (train_tokens + SMOOTHING * (train_kinds + 1)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        about_words = answers.column("about_words")
-        of_windows, of_words = answers.filter(pc.invert(about_words)), answers.filter(about_words)
-        asked, values = _integers(of_windows.column("keys")), np.frombuffer(b"".join(of_windows.column("found").to_pylist()), np.float32)
-        known, count = _words(of_words.column("keys")), _integers(of_words.column("found")).to_numpy()
-
-        rows, texts = [], _plain(block.column("words")[0].as_py()).split(b"\n")
-        step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
-        edges = np.flatnonzero(np.diff(step, prepend=-1))
-        for a, b in zip(edges, [*edges[1:], len(texts)]):
+        texts, learn = _plain(block.column("words")[0].as_py()).split(b"\n"), block.column("learn")[0].values
+        answers = answers.sort_by("part")
+        of_windows, of_words = (answers.filter(x).column("found") for x in (pc.invert(answers.column("about_words")), answers.column("about_words")))
+        # Answers come in the order in which the same block asked.
+        asked = pa.array(_distinct_windows(texts, np.array(learn), parts)[1])
+        values = np.frombuffer(b"".join(of_windows.to_pylist()), np.float32).astype(np.float64)
+        known = pa.array(_distinct_words(texts, np.array(learn), parts)[1], pa.binary())
+        count = _integers(of_words).to_numpy()
+
+        rows = []
+        for a, b in _steps(texts):
             windows, starts = byte_windows(texts[a:b])
-            score = np.add.reduceat(values[pc.index_in(pa.array(windows), value_set=asked).to_numpy()].astype(np.float64), starts)
+            score = np.add.reduceat(values[pc.index_in(pa.array(windows), value_set=asked).to_numpy()], starts)
             words = [t.split() for t in texts[a:b]]
             size = np.array([len(of) for of in words], np.int64)
             place = pc.index_in(pa.array([w for of in words for w in of], pa.binary()), value_set=known).to_numpy()
@@ -343,7 +361,7 @@ def _scored(train_tokens: int, train_kinds: int, train_texts: int):
         n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*rows))
         return pa.table(
             {
-                "doc_id": block.column("doc_ids")[0].values, "learned": block.column("learn")[0].values, "n_tokens": n_tokens, "n_known": n_known,
+                "doc_id": block.column("doc_ids")[0].values, "learned": learn, "n_tokens": n_tokens, "n_known": n_known,
                 "train_tokens": np.full(len(texts), train_tokens), "base_score": base_score, "score": score,
             }
         )
@@ -365,8 +383,8 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_ids array<{id_type}>, learn array<boolean>, size bigint, words binary"), "word-blocks")
     parts = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
     packed = "block bigint, part bigint, keys binary, n binary"
-    asked = stage_table(texts.mapInArrow(_asked_windows(parts), packed), "asked-windows")
-    words = stage_table(texts.mapInArrow(_asked_words(parts), packed), "asked-words")
+    asked = stage_table(texts.mapInArrow(_asked(parts, _distinct_windows, _packed_numbers), packed), "asked-windows")
+    words = stage_table(texts.mapInArrow(_asked(parts, _distinct_words, _packed_words), packed), "asked-words")
 
     windows = stage_table(asked.groupBy("part").applyInArrow(_window_counts, "window bigint, n bigint"), "window-counts")
     paths = stage_table(trie_paths(windows), "trie-paths")
@@ -383,10 +401,10 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     seen = counted.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds")).first()
     train_texts = rows.where("learn").count()
 
-    answer = "block bigint, about_words boolean, keys binary, found binary"
+    answer = "block bigint, part bigint, about_words boolean, found binary"
     answers = asked.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_window_answers, answer)
     answers = answers.union(words.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(_word_answers, answer))
-    score = _scored(seen["total"] + train_texts, seen["kinds"] + (train_texts > 0), train_texts)
+    score = _scored(parts, seen["total"] + train_texts, seen["kinds"] + (train_texts > 0), train_texts)
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
