@@ -14,12 +14,12 @@ come back to it through one join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -34,8 +34,6 @@ ORDER = 5
 BLOCK_CHARS = 8_000_000
 #: Bytes of text for each part that the windows are dealt into.
 PART_BYTES = 8_000_000
-#: Bytes of text whose places are looked at in one step.
-STEP_BYTES = 1_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -52,7 +50,7 @@ def _plain(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
-def _packed_numbers(x: np.ndarray) -> bytes:
+def _packed_numbers(x: np.ndarray | pa.Array) -> bytes:
     """Steps between neighbours, all first bytes before all second ones: for sorted or small numbers most are zeros."""
     return _compressed(np.diff(x, prepend=0).astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
@@ -98,10 +96,6 @@ def byte_windows(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np
     return windows[inside], starts
 
 
-def _part(windows: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(windows.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-
-
 def _packed(block: int, part: np.ndarray, n: np.ndarray, pack: Callable[[int, int], bytes]) -> pa.RecordBatch:
     """One row for each part of a block's keys: the keys as ``pack`` joins them, and their counts."""
     cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
@@ -113,45 +107,38 @@ def _packed(block: int, part: np.ndarray, n: np.ndarray, pack: Callable[[int, in
     )
 
 
-def _steps(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of bounded size."""
-    step = np.cumsum([len(t) + 1 for t in texts]) // STEP_BYTES
-    edges = np.flatnonzero(np.diff(step, prepend=-1))
-    return zip(edges, [*edges[1:], len(texts)])
+class Distinct:
+    """The distinct keys of a block in the order in which it asks for them: by part, then by key.
+
+    ``at`` leads from each place to its key; ``n`` counts the places where ``learn`` holds.
+    """
+
+    def __init__(self, places: pa.Array, learn: np.ndarray, part: Callable[[pa.Array], np.ndarray]):
+        named = places.dictionary_encode()
+        parts, at = part(named.dictionary), named.indices.to_numpy()
+        order = pc.sort_indices(pa.table({"part": parts, "key": named.dictionary}), [("part", "ascending"), ("key", "ascending")])
+        rank = np.empty(len(order), np.int32)
+        rank[order.to_numpy()] = np.arange(len(order), dtype=np.int32)
+        self.part, self.keys, self.at = parts[order.to_numpy()], named.dictionary.take(order), rank[at]
+        self.n = np.bincount(self.at[learn], minlength=len(order))
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each of the sorted ``keys`` once, with the sum of its ``n``."""
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[first], np.add.reduceat(n, first)
+def window_part(windows: pa.Array, parts: int) -> np.ndarray:
+    return (mix(windows.to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
-def _distinct_windows(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The part, the window and the number of its places in training texts, for each distinct window, by part."""
-    found = []
-    for a, b in _steps(texts):
-        windows, starts = byte_windows(texts[a:b])
-        # The lowest bit says whether the text is one to learn from.
-        windows = (windows << 1) | np.repeat(learn[a:b], np.diff([*starts, len(windows)]))
-        windows.sort()
-        found.append(_summed(windows >> 1, windows & 1))
-    windows, n = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(windows)
-    windows, n = _summed(windows[order], n[order])
-    part = _part(windows, parts)
-    order = np.argsort(part, kind="stable")
-    return part[order], windows[order], n[order]
+def distinct_windows(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[Distinct, np.ndarray]:
+    """Also returns where each text starts."""
+    windows, starts = byte_windows(texts)
+    return Distinct(pa.array(windows), np.repeat(learn, np.diff([*starts, len(windows)])), lambda keys: window_part(keys, parts)), starts
 
 
-def _distinct_words(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """The same for words."""
+def distinct_words(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[Distinct, np.ndarray]:
+    """Also returns the number of words of each text."""
     split = [t.split() for t in texts]
-    named = pa.array([w for of in split for w in of], pa.binary()).dictionary_encode()
-    words = named.dictionary.to_pylist()
-    n = np.bincount(named.indices.to_numpy(), np.repeat(learn, [len(of) for of in split]), len(words)).astype(np.int64)
-    part = np.array([xxhash.xxh64_intdigest(w) % parts for w in words], np.int64)
-    order = np.argsort(part, kind="stable")
-    return part[order], [words[i] for i in order], n[order]
+    size = np.array([len(of) for of in split], np.int64)
+    part = lambda keys: np.fromiter(map(zlib.crc32, keys.to_pylist()), np.int64, len(keys)) % parts
+    return Distinct(pa.array([w for of in split for w in of], pa.binary()), np.repeat(learn, size), part), size
 
 
 def _asked(parts: int, distinct: Callable, pack: Callable):
@@ -159,14 +146,14 @@ def _asked(parts: int, distinct: Callable, pack: Callable):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts, learn in _by_block(batches):
-            part, keys, n = distinct(texts, learn, parts)
-            yield _packed(block, part, n, lambda a, b: pack(keys[a:b]))
+            found, _ = distinct(texts, learn, parts)
+            yield _packed(block, found.part, found.n, lambda a, b: pack(found.keys[a:b]))
 
     return ask
 
 
-def _packed_words(words: list[bytes]) -> bytes:
-    return _compressed(b" ".join(words))
+def _packed_words(words: pa.Array) -> bytes:
+    return _compressed(b" ".join(words.to_pylist()))
 
 
 def _integers(packed: pa.ChunkedArray) -> pa.Array:
@@ -186,14 +173,16 @@ def _word_counts(asked: pa.Table) -> pa.Table:
     """One row for a part: its words, packed again, and the count of each in the training texts."""
     found = pa.table({"word": _words(asked.column("keys")), "n": _integers(asked.column("n"))}).group_by("word").aggregate([("n", "sum")])
     n = found.column("n_sum").to_numpy()
-    packed = [[asked.column("part")[0].as_py()], [_packed_words(found.column("word").to_pylist())], [_packed_numbers(n)], [int(n.sum())], [int((n > 0).sum())]]
+    packed = [[asked.column("part")[0].as_py()], [_packed_words(found.column("word"))], [_packed_numbers(n)], [int(n.sum())], [int((n > 0).sum())]]
     return pa.table(packed, ["part", "words", "c", "total", "kinds"])
 
 
 def _answers(asked: pa.Table, keys: pa.Array, values: np.ndarray, unpack: Callable, pack: Callable, about_words: bool) -> pa.Table:
     """For each row of ``asked`` the values of its keys, in their order."""
-    found = [pack(values[pc.index_in(unpack(asked.column("keys").slice(i, 1)), value_set=keys).to_numpy()]) for i in range(len(asked))]
-    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "about_words": [about_words] * len(asked), "found": pa.array(found, pa.binary())})
+    wanted = [unpack(asked.column("keys").slice(i, 1)) for i in range(len(asked))]
+    found = values[pc.index_in(pa.chunked_array(wanted), value_set=keys).to_numpy()]
+    packed = [pack(x) for x in np.split(found, np.cumsum([len(x) for x in wanted])[:-1])]
+    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "about_words": [about_words] * len(asked), "found": pa.array(packed, pa.binary())})
 
 
 def _window_answers(asked: pa.Table, judged: pa.Table) -> pa.Table:
@@ -342,26 +331,16 @@ def _scored(parts: int, train_tokens: int, train_kinds: int, train_texts: int):
         answers = answers.sort_by("part")
         of_windows, of_words = (answers.filter(x).column("found") for x in (pc.invert(answers.column("about_words")), answers.column("about_words")))
         # Answers come in the order in which the same block asked.
-        asked = pa.array(_distinct_windows(texts, np.array(learn), parts)[1])
-        values = np.frombuffer(b"".join(of_windows.to_pylist()), np.float32).astype(np.float64)
-        known = pa.array(_distinct_words(texts, np.array(learn), parts)[1], pa.binary())
-        count = _integers(of_words).to_numpy()
-
-        rows = []
-        for a, b in _steps(texts):
-            windows, starts = byte_windows(texts[a:b])
-            score = np.add.reduceat(values[pc.index_in(pa.array(windows), value_set=asked).to_numpy()], starts)
-            words = [t.split() for t in texts[a:b]]
-            size = np.array([len(of) for of in words], np.int64)
-            place = pc.index_in(pa.array([w for of in words for w in of], pa.binary()), value_set=known).to_numpy()
-            c, of = count[place] if len(place) else np.zeros(0), np.repeat(np.arange(b - a), size)
-            # The end of a text is a token of its own.
-            base_score = np.bincount(of, base(c), b - a) + base(np.array(float(train_texts)))
-            rows.append((size + 1, np.bincount(of, c > 0, b - a).astype(np.int64) + (train_texts > 0), base_score, score))
-        n_tokens, n_known, base_score, score = (np.concatenate(x) for x in zip(*rows))
+        windows, starts = distinct_windows(texts, np.array(learn), parts)
+        score = np.add.reduceat(np.frombuffer(b"".join(of_windows.to_pylist()), np.float32)[windows.at].astype(np.float64), starts)
+        words, size = distinct_words(texts, np.array(learn), parts)
+        count, of = _integers(of_words).to_numpy()[words.at], np.repeat(np.arange(len(texts)), size)
+        # The end of a text is a token of its own.
+        base_score = np.bincount(of, base(count), len(texts)) + base(np.array(float(train_texts)))
+        n_known = np.bincount(of, count > 0, len(texts)).astype(np.int64) + (train_texts > 0)
         return pa.table(
             {
-                "doc_id": block.column("doc_ids")[0].values, "learned": learn, "n_tokens": n_tokens, "n_known": n_known,
+                "doc_id": block.column("doc_ids")[0].values, "learned": learn, "n_tokens": size + 1, "n_known": n_known,
                 "train_tokens": np.full(len(texts), train_tokens), "base_score": base_score, "score": score,
             }
         )
@@ -383,8 +362,8 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     texts = stage_table(rows.mapInArrow(_blocks, f"block bigint, doc_ids array<{id_type}>, learn array<boolean>, size bigint, words binary"), "word-blocks")
     parts = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
     packed = "block bigint, part bigint, keys binary, n binary"
-    asked = stage_table(texts.mapInArrow(_asked(parts, _distinct_windows, _packed_numbers), packed), "asked-windows")
-    words = stage_table(texts.mapInArrow(_asked(parts, _distinct_words, _packed_words), packed), "asked-words")
+    asked = stage_table(texts.mapInArrow(_asked(parts, distinct_windows, _packed_numbers), packed), "asked-windows")
+    words = stage_table(texts.mapInArrow(_asked(parts, distinct_words, _packed_words), packed), "asked-words")
 
     windows = stage_table(asked.groupBy("part").applyInArrow(_window_counts, "window bigint, n bigint"), "window-counts")
     paths = stage_table(trie_paths(windows), "trie-paths")
@@ -393,7 +372,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             windows, values = batch.column("window"), log_probabilities(Path(batch, ORDER), met)
-            yield pa.record_batch([pa.array(_part(windows.to_numpy(), parts)), windows, pa.array(values)], ["part", "window", "value"])
+            yield pa.record_batch([pa.array(window_part(windows, parts)), windows, pa.array(values)], ["part", "window", "value"])
 
     judged = paths.mapInArrow(judge, "part bigint, window bigint, value double")
     counts = "part bigint, words binary, c binary, total bigint, kinds bigint"
