@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import bpe, collocations, lines, near_dedup, outliers, packing, ppm, sharding, toxicity, vectors, warc
+from reelgraph.llm import bpe, collocations, lexical, lines, near_dedup, outliers, packing, ppm, sharding, toxicity, vectors, warc
 from reelgraph.session import new_state_dir
 from reelgraph.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scores = ppm.text_scores(read_table(spark, folder, "documents"), ~unseen)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
