@@ -34,6 +34,8 @@ ORDER = 5
 BLOCK_CHARS = 8_000_000
 #: Bytes of text for each part that the windows are dealt into.
 PART_BYTES = 8_000_000
+#: Places that are counted in one step.
+STEP = 2_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -88,11 +90,15 @@ def byte_windows(texts: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np
     pad = b"\n" * order
     data = np.frombuffer(b"".join(pad + t + b"\n" for t in texts), np.uint8)
     size = np.array([len(t) + 1 for t in texts], np.int64)
+    starts = np.cumsum(size) - size
     windows = np.zeros(max(len(data) - order, 0), np.int64)
     for i in range(order + 1):
-        windows = (windows << 8) | data[i : len(data) - order + i]
-    starts = np.cumsum(size) - size
-    inside = np.arange(size.sum()) + np.repeat(np.arange(len(texts)) * order, size)
+        windows <<= 8
+        windows |= data[i : len(data) - order + i]
+    # Windows that end between two texts belong to none.
+    inside = np.ones(len(windows), bool)
+    for i in range(order):
+        inside[(starts + np.arange(len(texts)) * order)[1:] - 1 - i] = False
     return windows[inside], starts
 
 
@@ -120,7 +126,9 @@ class Distinct:
         rank = np.empty(len(order), np.int32)
         rank[order.to_numpy()] = np.arange(len(order), dtype=np.int32)
         self.part, self.keys, self.at = parts[order.to_numpy()], named.dictionary.take(order), rank[at]
-        self.n = np.bincount(self.at[learn], minlength=len(order))
+        self.n = np.zeros(len(order), np.int64)
+        for i in range(0, len(learn), STEP):
+            self.n += np.bincount(self.at[i : i + STEP][learn[i : i + STEP]], minlength=len(order))
 
 
 def window_part(windows: pa.Array, parts: int) -> np.ndarray:
@@ -332,7 +340,7 @@ def _scored(parts: int, train_tokens: int, train_kinds: int, train_texts: int):
         of_windows, of_words = (answers.filter(x).column("found") for x in (pc.invert(answers.column("about_words")), answers.column("about_words")))
         # Answers come in the order in which the same block asked.
         windows, starts = distinct_windows(texts, np.array(learn), parts)
-        score = np.add.reduceat(np.frombuffer(b"".join(of_windows.to_pylist()), np.float32)[windows.at].astype(np.float64), starts)
+        score = np.add.reduceat(np.frombuffer(b"".join(of_windows.to_pylist()), np.float32)[windows.at], starts, dtype=np.float64)
         words, size = distinct_words(texts, np.array(learn), parts)
         count, of = _integers(of_words).to_numpy()[words.at], np.repeat(np.arange(len(texts)), size)
         # The end of a text is a token of its own.
