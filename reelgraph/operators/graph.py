@@ -15,8 +15,9 @@ neighbours into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -373,6 +374,104 @@ def weakly_connected_components(edges: DataFrame, max_iter: int = 100) -> DataFr
         verts.unpersist()
 
 
+# --- strongly connected components -------------------------------------------------------
+
+def _flood(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``(id, c)``: the least ``c`` of ``start`` that reaches each vertex along the edges; unreached ones are absent."""
+    edges = partitioned_edges(edges)
+    state = cut_lineage(start.select("id", "c", F.lit(True).alias("moved")))
+    try:
+        while not (moved := state.where("moved")).isEmpty():
+            sent = edges.join(moved.select(F.col("id").alias("src"), "c"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("c"))
+            both = state.select("id", "c", F.col("c").alias("held")).unionByName(sent.withColumn("held", F.lit(None).cast("bigint")))
+            best = both.groupBy("id").agg(F.min("c").alias("c"), F.min("held").alias("held"))
+            state = cut_lineage(best.select("id", "c", (F.col("held").isNull() | (F.col("c") < F.col("held"))).alias("moved")))
+    finally:
+        edges.unpersist()
+    return state.select("id", "c")
+
+
+def _without_dead_ends(edges: DataFrame, enough: int) -> tuple[DataFrame, int]:
+    """The edges without those that no cycle can use, as far as a few rounds find them, and their number.
+
+    An edge goes if nothing leads to its source or nothing leaves its target. Ends once ``enough`` or fewer are left, or a round removes little.
+    """
+    n = edges.count()
+    while n > enough:
+        entered, left = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+        edges = cut_lineage(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst"))
+        before, n = n, edges.count()
+        if n > 0.9 * before:
+            break
+    return edges, n
+
+
+def _components_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, component)`` of a small edge table, by one depth-first search that keeps the open path as a stack of groups."""
+    following: dict[int, list[int]] = {}
+    for batch in batches:
+        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+            following.setdefault(a, []).append(b)
+    number: dict[int, int] = {}
+    component: dict[int, int] = {}
+    for root in following:
+        if root in number:
+            continue
+        path, open_ids, groups = [(root, iter(following[root]))], [root], [0]
+        number[root] = 0
+        while path:
+            at, rest = path[-1]
+            for to in rest:
+                if to not in number:
+                    number[to] = len(open_ids)
+                    groups.append(len(open_ids))
+                    open_ids.append(to)
+                    path.append((to, iter(following.get(to, ()))))
+                    break
+                if to not in component:
+                    # A way back: everything since ``to`` is one group.
+                    while groups[-1] > number[to]:
+                        groups.pop()
+            else:
+                path.pop()
+                if groups[-1] == number[at]:
+                    members = open_ids[groups.pop():]
+                    del open_ids[number[at]:]
+                    component.update(dict.fromkeys(members, min(members)))
+    yield pa.record_batch([pa.array(component.keys(), pa.int64()), pa.array(component.values(), pa.int64())], ["id", "component"])
+
+
+def strongly_connected_components(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
+    """``(id, component, size)``: the smallest id among the vertices that each vertex reaches and is reached by.
+
+    Edges that lead nowhere are trimmed. Then every vertex takes the smallest id that reaches it as its colour; those
+    that reach the vertex of their colour back, along vertices of the same colour, form its component. The rest goes through the same
+    again, colour by colour. Each round works on the whole edge table; the number of rounds follows the longest of the shortest
+    paths. What is left once at most ``in_memory`` edges remain is solved by one task.
+    """
+    left, found = cut_lineage(simple_edges(edges)), None
+    while True:
+        left, n = _without_dead_ends(left, in_memory)
+        if n <= in_memory:
+            part = left.coalesce(1).mapInArrow(_components_in_memory, "id bigint, component bigint")
+        else:
+            colours = _flood(left, vertex_ids(left).withColumn("c", F.col("id")))
+            of = lambda end: colours.select(F.col("id").alias(end), F.col("c").alias(f"{end}_colour"))
+            inside = left.join(of("src"), "src").join(of("dst"), "dst").where("src_colour = dst_colour")
+            inside = cut_lineage(inside.select("src", "dst"))
+            back = _flood(inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")), colours.where("id = c"))
+            part = back.select("id", F.col("c").alias("component"))
+            settled = lambda end: back.select(F.col("id").alias(end))
+            left = cut_lineage(inside.join(settled("src"), "src", "left_anti").join(settled("dst"), "dst", "left_anti").select("src", "dst"))
+        found = part if found is None else found.unionByName(part)
+        if n <= in_memory:
+            break
+    labelled = vertex_ids(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    labelled = cut_lineage(labelled)
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("id", "component", "size")
+
+
 # --- triangles ------------------------------------------------------------------------------
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

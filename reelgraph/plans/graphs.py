@@ -180,6 +180,11 @@ def weakly_connected_components(follows: DataFrame) -> DataFrame:
     return G.weakly_connected_components(edges(follows))
 
 
+def strongly_connected_components(follows: DataFrame) -> DataFrame:
+    """``(id, component, size)``: groups of users who all reach one another by following, named by their smallest id."""
+    return G.strongly_connected_components(edges(follows))
+
+
 def triangle_counts(follows: DataFrame) -> DataFrame:
     return G.triangle_counts(edges(follows))
 
