@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # A calendar date written exactly as four-digit year, two-digit month and day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -31,7 +31,7 @@ def split_fields(line: str | Column, limit: int | None = None, drop_trailing_emp
     if limit is not None:
         return F.split(c, ",", limit)
     if drop_trailing_empty:
-        c = F.regexp_replace(c, ",+$", "")
+        c = F.regexp_replace(c, r",+\z", "")
     return F.split(c, ",")
 
 
@@ -48,18 +48,18 @@ def strip_cr(line: str | Column) -> Column:
 def parse_long(text: str | Column) -> Column:
     """Integer text (surrounding spaces allowed) as BIGINT, null when not an integer."""
     t = F.trim(col(text))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_int(text: str | Column) -> Column:
     t = F.trim(col(text))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def parse_double(text: str | Column) -> Column:
     """Decimal text such as ``4`` or ``3.5`` as DOUBLE, null otherwise."""
     t = F.trim(col(text))
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))
 
 
 def rating_year_text(date_text: str | Column) -> Column:
@@ -123,18 +123,13 @@ def round_half_up(x: str | Column, digits: int = 7) -> Column:
 
 def exact_mean_text(total: str | Column, n: str | Column, digits: int = 2) -> Column:
     """Text of ``total / n`` with ``digits`` decimals, rounded half up from the exact
-    fraction, for non-negative integer ``total`` and positive integer ``n``.
+    fraction, for a ``total`` of at most ten decimals and a positive integer ``n``.
 
-    Integer arithmetic avoids the binary representation of the mean, so a tie
-    such as 25/8 always prints as ``3.13``.
+    Decimals avoid the binary representation of the mean, so a tie such as
+    25/8 always prints as ``3.13``.
     """
-    scale = 10**digits
-    t = col(total).cast("bigint")
-    k = col(n).cast("bigint")
-    scaled = F.floor((t * F.lit(2 * scale) + k) / (k * F.lit(2)))
-    whole = F.floor(scaled / F.lit(scale)).cast("string")
-    frac = F.lpad((scaled % F.lit(scale)).cast("string"), digits, "0")
-    return F.concat(whole, F.lit("."), frac)
+    mean = col(total).cast("decimal(28,10)") / col(n).cast("decimal(12,0)")
+    return F.round(mean, digits).cast(f"decimal(28,{digits})").cast("string")
 
 
 def shortest_decimal_text(scaled: str | Column, digits: int = 7) -> Column:

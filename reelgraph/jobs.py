@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.plans import activity, approx, catalogue, graphs, learned, links, ratings, reports
+from reelgraph.plans import activity, approx, catalogue, deliveries, engagement, graphs, history, learned, links, ratings, reports
 from reelgraph.session import new_state_dir
 from reelgraph.sources import tables, text
+from reelgraph.sources.sinks import write_table
 from reelgraph.streaming import feeds
 
 
@@ -288,6 +289,10 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.weakly_connected_components(_follows(spark, folder))
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.strongly_connected_components(_follows(spark, folder))
+
+
 def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.triangle_counts(_follows(spark, folder))
 
@@ -417,3 +422,45 @@ def stream_load_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rater_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return activity.rater_sessions(_ratings(spark, folder))
+
+
+# --- changes over time and whole deliveries --------------------------------------------------------
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each rating with the time it held, written as a table."""
+    path = new_state_dir(spark, "rating-history")
+    write_table(history.rating_history(_ratings(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def apply_rating_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered rating lines merged into a current table of ``ratings``."""
+    state = new_state_dir(spark, "current-ratings")
+    history.create_current_ratings(_ratings(spark, folder), f"{state}/ratings")
+    lines = tables.read_lines_table(spark, folder, "rating_lines")
+    return history.apply_rating_delivery(lines, f"{state}/ratings", f"{state}/quarantine")
+
+
+def rating_text_reports(spark: SparkSession, folder: str) -> DataFrame:
+    rated, movies = (tables.read_lines_table(spark, folder, name) for name in ("rating_lines", "movie_lines"))
+    return deliveries.rating_text_reports(rated, movies, new_state_dir(spark, "rating-reports"))
+
+
+def title_text_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of movies that the delivered catalogue lacks don't count."""
+    rated, movies = (tables.read_lines_table(spark, folder, name) for name in ("rating_lines", "movie_lines"))
+    return deliveries.title_text_reports(rated, movies, new_state_dir(spark, "title-reports"), on_orphan="drop")
+
+
+def follower_text_reach(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """``state_dir``: where an earlier run may have left its rounds."""
+    lines = tables.read_lines_table(spark, folder, "follow_lines")
+    return deliveries.follower_text_reach(lines, state_dir or new_state_dir(spark, "follower-rounds"), new_state_dir(spark, "follower-reports"))
+
+
+def also_liked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.also_liked_movies(tables.read_table(spark, folder, "panel_ratings"))
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.rater_retention(_ratings(spark, folder))

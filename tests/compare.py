@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEWS = ("ratings", "movies", "follows", "rating_lines", "movie_lines", "follow_lines")
+VIEWS = ("ratings", "movies", "follows", "rating_lines", "movie_lines", "follow_lines", "panel_ratings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import activity, catalogue, graphs, ratings, reports
+from reelgraph.plans import activity, catalogue, engagement, graphs, history, ratings, reports
 from reelgraph.sources import text
 from reelgraph.streaming import feeds
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
@@ -68,6 +68,9 @@ CASES = {
     "streaming_dedup_ratings": catalogue.DEDUP_RATINGS_SQL,
     "streaming_latest_ratings": catalogue.LATEST_RATINGS_SQL,
     "stream_load_ratings": text.LOAD_RATINGS_SQL,
+    "rating_history": history.RATING_HISTORY_SQL,
+    "also_liked_movies": engagement.ALSO_LIKED_MOVIES_SQL,
+    "rater_retention": engagement.RATER_RETENTION_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
