@@ -38,8 +38,9 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand in an earlier one; those left without text go."""
-    left = lines.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    """Documents without lines that stand in an earlier one; those that lose lines and keep too few words for the quality rules go."""
+    words = F.size(F.array_remove(F.split("text", r"[\s\x0B]+"), ""))
+    left = lines.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (words >= outliers.MIN_WORDS))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
