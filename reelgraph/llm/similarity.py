@@ -174,7 +174,7 @@ def similar_classes(
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the links of one partition: each item with the smallest one it is linked to.
 
-    The partition holds all links of the items in ``id``. Such an item is at rest
+    So many links of one group become one fewer than it has items. The partition holds all links of the items in ``id``. Such an item is at rest
     if its links lead to one smaller item alone, or to larger ones only.
     """
     parent: dict[int, int] = {}
@@ -214,10 +214,13 @@ def components(links: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     links = links.select("id", "rep")
     if joined is not None:
         links = links.union(joined.select("id", F.col("component").alias("rep")))
+    found = "id bigint, rep bigint, own boolean, at_rest boolean"
+    # An item may be linked through many buckets; what follows needs no more than a tree.
+    links = stage_table(links.repartition("id").mapInArrow(_local_roots, found).select("id", "rep"), "link-trees")
     while True:
         both = links.select(F.explode(F.array(F.struct("id", "rep"), F.struct(F.col("rep").alias("id"), F.col("id").alias("rep")))).alias("link"))
-        found = both.select("link.*").repartition("id").mapInArrow(_local_roots, "id bigint, rep bigint, own boolean, at_rest boolean")
-        found = stage_table(found, "roots")
-        if found.agg(F.count_if(~F.col("at_rest"))).first()[0] == 0:
-            return found.where("own").select("id", F.col("rep").alias("component"))
-        links = found.select("id", "rep")
+        roots = both.select("link.*").repartition("id").mapInArrow(_local_roots, found)
+        roots = stage_table(roots, "roots")
+        if roots.agg(F.count_if(~F.col("at_rest"))).first()[0] == 0:
+            return roots.where("own").select("id", F.col("rep").alias("component"))
+        links = roots.select("id", "rep")

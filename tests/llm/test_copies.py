@@ -129,3 +129,12 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_judged(spark, monkeypatch
     verdicts = near_dedup.near_duplicates(clean)
     kept = sorted((r["doc_id"], r["class_id"]) for r in verdicts.where("kept").collect())
     assert verdicts.count() == 10 and kept == [(2, 2), (3, 3), (3, 3), (5, 5)]
+
+
+def test_leftovers_of_copied_pages_go(spark):
+    page = ["the first paragraph of a page that was copied from somewhere", "its second paragraph says something else entirely", "and a third one closes it"]
+    own = " ".join(f"word{i}" for i in range(25))
+    rows = [(1, "\n\n".join(page)), (2, "\n\n".join(page)), (3, page[0] + "\n" + own), (4, page[1] + "\nfew words of its own"), (5, "short but whole")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars int")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, "\n\n".join(page)), (3, own), (5, "short but whole")]
