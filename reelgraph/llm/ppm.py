@@ -34,8 +34,8 @@ ORDER = 5
 BLOCK_CHARS = 8_000_000
 #: Bytes of text for each part that the windows are dealt into.
 PART_BYTES = 8_000_000
-#: Places that are counted in one step.
-STEP = 2_000_000
+#: Places that are looked at in one step.
+STEP = 1_000_000
 #: Added to the count of every token in the word model that scores are compared with.
 SMOOTHING = 0.1
 #: Weight of the plain escape estimate (new bytes against all) beside the measured one.
@@ -66,6 +66,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks of bounded size, one row each: their words in lower case, one space apart, a line for each text."""
     number = TaskContext.get().partitionId() << 32
     for block, texts in text_blocks(batches, BLOCK_CHARS):
+        pa.default_memory_pool().release_unused()
         words = [b" ".join(t.encode("utf-8", "surrogatepass").translate(_FOLD).split()) for t in texts]
         number += 1
         ids, learn = ([column.to_pylist()] for column in (block.column("doc_id"), block.column("learn")))
@@ -79,6 +80,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
     for batch in batches:
         for block, learn, words in zip(batch.column("block"), batch.column("learn"), batch.column("words")):
+            # What the last block needed would otherwise stay with the worker.
+            pa.default_memory_pool().release_unused()
             yield block.as_py(), _plain(words.as_py()).split(b"\n"), np.array(learn.as_py())
 
 
@@ -121,6 +124,7 @@ class Distinct:
 
     def __init__(self, places: pa.Array, learn: np.ndarray, part: Callable[[pa.Array], np.ndarray]):
         named = places.dictionary_encode()
+        del places
         parts, at = part(named.dictionary), named.indices.to_numpy()
         order = pc.sort_indices(pa.table({"part": parts, "key": named.dictionary}), [("part", "ascending"), ("key", "ascending")])
         rank = np.empty(len(order), np.int32)
@@ -135,10 +139,19 @@ def window_part(windows: pa.Array, parts: int) -> np.ndarray:
     return (mix(windows.to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def _all_windows(texts: list[bytes], size: np.ndarray) -> pa.Array:
+    """``byte_windows`` of all texts, made a few texts at a time so that memory holds little else."""
+    windows, ends = np.empty(size.sum(), np.int64), np.cumsum(size)
+    first = np.flatnonzero(np.diff(ends // STEP, prepend=-1))
+    for a, b in zip(first, [*first[1:], len(texts)]):
+        windows[ends[a] - size[a] : ends[b - 1]], _ = byte_windows(texts[a:b])
+    return pa.array(windows)
+
+
 def distinct_windows(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[Distinct, np.ndarray]:
     """Also returns where each text starts."""
-    windows, starts = byte_windows(texts)
-    return Distinct(pa.array(windows), np.repeat(learn, np.diff([*starts, len(windows)])), lambda keys: window_part(keys, parts)), starts
+    size = np.array([len(t) + 1 for t in texts], np.int64)
+    return Distinct(_all_windows(texts, size), np.repeat(learn, size), lambda keys: window_part(keys, parts)), np.cumsum(size) - size
 
 
 def distinct_words(texts: list[bytes], learn: np.ndarray, parts: int) -> tuple[Distinct, np.ndarray]:
@@ -335,6 +348,7 @@ def _scored(parts: int, train_tokens: int, train_kinds: int, train_texts: int):
         return np.log10((c + SMOOTHING) / (train_tokens + SMOOTHING * (train_kinds + 1)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         texts, learn = _plain(block.column("words")[0].as_py()).split(b"\n"), block.column("learn")[0].values
         answers = answers.sort_by("part")
         of_windows, of_words = (answers.filter(x).column("found") for x in (pc.invert(answers.column("about_words")), answers.column("about_words")))
