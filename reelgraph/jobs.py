@@ -441,6 +441,14 @@ def apply_rating_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return history.apply_rating_delivery(lines, f"{state}/ratings", f"{state}/quarantine")
 
 
+def apply_follow_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered follower lines merged into a copy of ``follows``."""
+    state = new_state_dir(spark, "current-follows")
+    write_table(_follows(spark, folder), f"{state}/follows")
+    lines = tables.read_lines_table(spark, folder, "follow_lines")
+    return history.apply_follow_delivery(lines, f"{state}/follows", f"{state}/quarantine")
+
+
 def rating_text_reports(spark: SparkSession, folder: str) -> DataFrame:
     rated, movies = (tables.read_lines_table(spark, folder, name) for name in ("rating_lines", "movie_lines"))
     return deliveries.rating_text_reports(rated, movies, new_state_dir(spark, "rating-reports"))

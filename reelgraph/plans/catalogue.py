@@ -124,16 +124,12 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     return latest.select(*LATEST_COLUMNS)
 
 
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw rating rows into a current table.
+def combine_folded(folded: DataFrame) -> DataFrame:
+    """One current table from folded parts of the feed, however it was cut.
 
-    The batch is folded first, then each key keeps the greater of its current
-    and folded row and the sum of their versions. Associative, so the result
-    does not depend on how the feed was cut into batches.
+    Each key keeps the greatest of its rows and the sum of their versions.
     """
-    folded = fold_changes(applicable_changes(batch))
-    both = current.select(*LATEST_COLUMNS).unionByName(folded)
-    best = both.groupBy("movie_id", "user_id").agg(
+    best = folded.groupBy("movie_id", "user_id").agg(
         F.max(F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("__b"),
         F.sum("versions").alias("versions"),
     )

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelgraph.plans import graphs
 from reelgraph.plans.catalogue import latest_ratings
 from reelgraph.session import cut_lineage, path_exists
 from reelgraph.sources.sinks import write_table
-from reelgraph.sources.text import parse_rating_lines, split_valid_and_quarantine
+from reelgraph.sources.text import parse_follow_lines, parse_rating_lines, split_valid_and_quarantine
 
 PAIR = ["movie_id", "user_id"]
 
@@ -81,6 +82,15 @@ def create_current_ratings(ratings: DataFrame, path: str) -> None:
     create_current(latest_ratings(ratings).select(*PAIR, F.col("rating").cast("double").alias("rating")), path)
 
 
+def _without_bad_lines(parsed: DataFrame, columns: list[str], quarantine: str) -> DataFrame:
+    """The valid lines; the others are added to the table ``quarantine`` with their reason, each once."""
+    valid, bad = split_valid_and_quarantine(parsed, columns)
+    if path_exists(parsed.sparkSession, quarantine):
+        bad = bad.join(parsed.sparkSession.read.parquet(quarantine), ["path", "line_no"], "left_anti").select(*bad.columns)
+    cut_lineage(bad).write.mode("append").parquet(quarantine)
+    return valid
+
+
 def _per_movie(current: DataFrame, touched: DataFrame, when: str) -> DataFrame:
     return current.join(touched, "movie_id", "left_semi").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias(f"ratings_{when}"), F.avg("rating").alias(f"avg_{when}")
@@ -94,11 +104,7 @@ def apply_rating_delivery(lines: DataFrame, current: str, quarantine: str) -> Da
     number, replaces their current rating. Bad lines are added to the table ``quarantine`` with their reason, each once.
     """
     spark = lines.sparkSession
-    valid, bad = split_valid_and_quarantine(parse_rating_lines(lines, malformed="null"), [*PAIR, "rating", "path", "line_no"])
-    if path_exists(spark, quarantine):
-        bad = cut_lineage(bad.join(spark.read.parquet(quarantine), ["path", "line_no"], "left_anti").select(*bad.columns))
-    bad.write.mode("append").parquet(quarantine)
-
+    valid = _without_bad_lines(parse_rating_lines(lines, malformed="null"), [*PAIR, "rating", "path", "line_no"], quarantine)
     delivered = cut_lineage(valid.groupBy(*PAIR).agg(F.max_by("rating", F.struct("path", "line_no")).alias("rating")))
     touched = delivered.select("movie_id").distinct()
     held = read_current(spark, current, PAIR)
@@ -111,3 +117,27 @@ def apply_rating_delivery(lines: DataFrame, current: str, quarantine: str) -> Da
     return before.join(after, "movie_id").select(
         "movie_id", count("ratings_before"), "avg_before", "ratings_after", "avg_after", count("new_pairs")
     )
+
+
+# --- apply_follow_delivery ----------------------------------------------------------------------------
+
+def apply_follow_delivery(
+    lines: DataFrame, current: str, quarantine: str, seeds: Sequence[int] = graphs.SEEDS, max_hops: int = graphs.MAX_HOPS
+) -> DataFrame:
+    """Add delivered edges to the edge table ``current``; every user whom they bring nearer to the seeds.
+
+    ``(id, distance_before, distance_after)``; ``distance_before`` is null for users that were out of reach. Only edges that the table lacks are
+    appended, so a repeated delivery leaves it as it is and gives no rows. Bad lines go to ``quarantine``, each once.
+    """
+    spark = lines.sparkSession
+    ends = ["user_id", "follower_id"]
+    delivered = _without_bad_lines(parse_follow_lines(lines), ends, quarantine)
+    held = spark.read.parquet(current).select(*ends)
+    before = cut_lineage(graphs.hop_distances(held, seeds, max_hops))
+    added = cut_lineage(delivered.distinct().join(held, ends, "left_anti"))
+    if not added.isEmpty():
+        added.write.mode("append").parquet(current)
+    after = graphs.hop_distances(spark.read.parquet(current), seeds, max_hops)
+    both = after.withColumnRenamed("distance", "distance_after").join(before.withColumnRenamed("distance", "distance_before"), "id", "left")
+    nearer = F.col("distance_before").isNull() | (F.col("distance_after") < F.col("distance_before"))
+    return both.where(nearer).select("id", "distance_before", "distance_after")

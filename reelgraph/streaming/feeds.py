@@ -3,8 +3,8 @@ parsing of landing files.
 
 Every job reads its source with a declared schema through Spark's file
 stream source, keeps progress (and any aggregation state) in a checkpoint
-folder, and writes through ``foreachBatch`` into a sink table that is
-updated once per micro-batch (see ``reelgraph.streaming.state``), so a
+folder, and writes through ``foreachBatch`` what a micro-batch changed into a
+partition of its own (see ``reelgraph.streaming.state``), so a
 restart continues where the last committed batch ended and never counts a
 row twice.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgraph.functions.columns import delay_days, utc_midnight, valid_iso_date
-from reelgraph.plans.catalogue import LATEST_COLUMNS, merge_current
+from reelgraph.plans.catalogue import applicable_changes, combine_folded, fold_changes
 from reelgraph.sources.tables import LINES_SCHEMA, RATINGS_COLUMNS, RATINGS_SCHEMA
 from reelgraph.sources.text import parse_rating_lines
 from reelgraph.streaming import state
@@ -74,29 +74,28 @@ def review_counts_query(stream: DataFrame, sink: str, checkpoint: str, once: boo
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
-    merge = state.upsert_by_key(["movie_id"])
-    return _start(counts, checkpoint, lambda b, i: state.merge_batch(b, i, sink, COUNTS_SCHEMA, merge), "update", once)
+    return _start(counts, checkpoint, lambda b, i: state.append_batch(b, i, sink), "update", once)
 
 
 def read_review_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return state.read_versioned(spark, sink, COUNTS_SCHEMA)
+    return state.read_newest(spark, sink, COUNTS_SCHEMA, ["movie_id"])
 
 
 # --- streaming_latest_ratings ---------------------------------------------------------------
 
 def latest_ratings_query(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Each micro-batch is folded and merged into the current (movie, user) table."""
+    """Each micro-batch is folded to one row per (movie, user); reading combines the rows of all batches."""
     return _start(
         stream.select(*RATINGS_COLUMNS),
         checkpoint,
-        lambda b, i: state.merge_batch(b, i, sink, LATEST_SCHEMA, merge_current),
+        lambda b, i: state.append_batch(fold_changes(applicable_changes(b)), i, sink),
         "append",
         once,
     )
 
 
 def read_latest_ratings(spark: SparkSession, sink: str) -> DataFrame:
-    return state.read_versioned(spark, sink, LATEST_SCHEMA).select(*LATEST_COLUMNS)
+    return combine_folded(state.read_appended(spark, sink, LATEST_SCHEMA))
 
 
 # --- streaming_dedup_ratings --------------------------------------------------------------------
@@ -153,12 +152,11 @@ def daily_windows_query(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "rows", "rating_sum", "rated", "late_dropped",
     )
-    merge = state.upsert_by_key(["window_start"])
-    return _start(out, checkpoint, lambda b, i: state.merge_batch(b, i, sink, DAILY_SCHEMA, merge), "update", once)
+    return _start(out, checkpoint, lambda b, i: state.append_batch(b, i, sink), "update", once)
 
 
 def read_daily_windows(spark: SparkSession, sink: str) -> DataFrame:
-    t = state.read_versioned(spark, sink, DAILY_SCHEMA)
+    t = state.read_newest(spark, sink, DAILY_SCHEMA, ["window_start"])
     return t.where(F.col("rows") > 0).select(
         "window_start",
         "window_end",
@@ -187,12 +185,11 @@ def hourly_arrivals_query(stream: DataFrame, sink: str, checkpoint: str, once: b
         F.count(F.when(bad, F.lit(1))).alias("bad_rows"),
     )
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "late_rows", "bad_rows")
-    merge = state.upsert_by_key(["window_start"])
-    return _start(out, checkpoint, lambda b, i: state.merge_batch(b, i, sink, HOURLY_SCHEMA, merge), "update", once)
+    return _start(out, checkpoint, lambda b, i: state.append_batch(b, i, sink), "update", once)
 
 
 def read_hourly_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    return state.read_versioned(spark, sink, HOURLY_SCHEMA)
+    return state.read_newest(spark, sink, HOURLY_SCHEMA, ["window_start"])
 
 
 # --- trending_movies_weekly ------------------------------------------------------------------------
@@ -206,12 +203,11 @@ def day_movie_counts_query(stream: DataFrame, sink: str, checkpoint: str, once:
         .groupBy("day", "movie_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    merge = state.upsert_by_key(["day", "movie_id"])
-    return _start(agg, checkpoint, lambda b, i: state.merge_batch(b, i, sink, DAY_MOVIE_SCHEMA, merge), "update", once)
+    return _start(agg, checkpoint, lambda b, i: state.append_batch(b, i, sink), "update", once)
 
 
 def read_day_movie_counts(spark: SparkSession, sink: str) -> DataFrame:
-    return state.read_versioned(spark, sink, DAY_MOVIE_SCHEMA)
+    return state.read_newest(spark, sink, DAY_MOVIE_SCHEMA, ["day", "movie_id"])
 
 
 # --- stream_load_ratings ---------------------------------------------------------------------------

@@ -1,19 +1,13 @@
-"""Sink tables that micro-batches update exactly once.
+"""Sink tables that hold what each micro-batch changed.
 
-A *versioned* table keeps one full copy per committed micro-batch under
-``<table>/v=<batch>`` and a small commit log ``<table>/commits``. A batch is
-merged into the latest committed copy and committed after its data is
-written, so a batch replayed after a restart (same id, same rows) is
-recognised and skipped, and a copy left half-written by a crash is never
-read.
-
-An *appended* table keeps each batch's rows under ``<table>/batch=<id>``,
-overwritten when the batch is replayed.
+Every batch writes its rows once, as the partition ``batch=<id>``; a batch that is replayed after a
+restart writes the same partition again. Nothing written by earlier batches is touched. A table
+with keys is read by taking the newest row of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,47 +15,6 @@ from pyspark.sql import functions as F
 from reelgraph.session import path_exists
 
 
-def _commits(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/commits"
-
-
-def _version_dir(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version:012d}"
-
-
-def committed_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The newest committed batch id of a versioned table, or None."""
-    log = _commits(table_dir)
-    if not path_exists(spark, log):
-        return None
-    return spark.read.parquet(log).agg(F.max("version")).first()[0]
-
-
-def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The latest committed copy (an empty table before the first commit)."""
-    version = committed_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_dir(table_dir, version))
-
-
-def merge_batch(
-    batch: DataFrame,
-    batch_id: int,
-    table_dir: str,
-    schema: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Merge one micro-batch into a versioned table, once."""
-    spark = batch.sparkSession
-    last = committed_version(spark, table_dir)
-    if last is not None and batch_id <= last:
-        return
-    current = read_versioned(spark, table_dir, schema)
-    merge(current, batch).write.mode("overwrite").parquet(_version_dir(table_dir, batch_id))
-    spark.createDataFrame([(int(batch_id),)], "version BIGINT").write.mode("append").parquet(_commits(table_dir))
-
-
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>``, replacing a
     partly or fully written earlier attempt of the same batch."""
@@ -79,11 +32,10 @@ def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
     return spark.read.option("basePath", table_dir).parquet(table_dir)
 
 
-def upsert_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that replaces the rows of ``current`` whose key occurs in ``updates``."""
-
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        return kept.unionByName(updates.select(*current.columns))
-
-    return merge
+def read_newest(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The row of each key that the latest batch wrote."""
+    rows = read_appended(spark, table_dir, schema)
+    columns = [part.split()[0] for part in schema.split(",")]
+    rest = [c for c in columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("__row"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"__row.{c}") for c in columns])

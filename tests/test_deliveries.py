@@ -8,7 +8,7 @@ import os
 import pytest
 
 from reelgraph import jobs
-from reelgraph.plans import deliveries, history, ratings, reports
+from reelgraph.plans import deliveries, graphs, history, ratings, reports
 from reelgraph.sources import tables, text
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -113,3 +113,20 @@ def test_numbers_end_where_the_field_ends(spark):
     assert [r["error"] for r in follows] == ["bad_number", None, None]
     rated = text.load_ratings(spark.createDataFrame([("f", 1, "1,2,3,\r\r")], tables.LINES_SCHEMA), "null").first()
     assert rated["error"] is None
+
+
+def test_followers_brought_nearer(spark, data_dir, scratch_dir, lines):
+    follows, quarantine = f"{scratch_dir}/follows", f"{scratch_dir}/quarantine"
+    tables.read_follows(spark, f"{data_dir}/sf0.01").write.parquet(follows)
+    got = spark_rows(history.apply_follow_delivery(lines("follow_lines"), follows, quarantine))
+    con = duck(f"{data_dir}/sf0.01")
+    before = dict(duck_rows(con, graphs.HOP_DISTANCES_SQL))
+    con.execute(f"""CREATE TABLE f AS SELECT user_id, follower_id FROM follows
+                    UNION ALL SELECT user_id, follower_id FROM ({text.LOAD_FOLLOWS_SQL}) WHERE error IS NULL""")
+    con.execute("CREATE OR REPLACE VIEW follows AS SELECT * FROM f")
+    after = dict(duck_rows(con, graphs.HOP_DISTANCES_SQL))
+    assert_same_rows(got, [(i, before.get(i), d) for i, d in after.items() if before.get(i) != d])
+    assert len(got) > 0
+    edges = spark.read.parquet(follows).count()
+    assert history.apply_follow_delivery(lines("follow_lines"), follows, quarantine).count() == 0
+    assert spark.read.parquet(follows).count() == edges

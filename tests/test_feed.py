@@ -131,11 +131,9 @@ def test_catalogue_joins_split_a_hot_movie(spark, job):
 def test_latest_ratings_do_not_depend_on_batches(spark, data_dir):
     r = read_ratings(spark, f"{data_dir}/sf0.001")
     whole = sorted(catalogue.latest_ratings(r).collect())
-    current = spark.createDataFrame([], catalogue.latest_ratings(r).schema)
     cut = r.withColumn("__b", F.pmod(F.xxhash64(*RATINGS_COLUMNS), F.lit(3)))
-    for b in range(3):
-        current = catalogue.merge_current(current, cut.where(F.col("__b") == b).drop("__b"))
-        current = current.cache()
+    parts = [catalogue.fold_changes(catalogue.applicable_changes(cut.where(F.col("__b") == b).drop("__b"))) for b in range(3)]
+    current = catalogue.combine_folded(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     assert sorted(current.collect()) == whole
 
 

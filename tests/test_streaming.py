@@ -73,11 +73,20 @@ def test_dedup_emits_each_row_once(spark, scratch_dir, feed):
 def test_replayed_batch_changes_nothing(spark, scratch_dir, data_dir):
     r = read_ratings(spark, f"{data_dir}/sf0.001")
     sink = f"{scratch_dir}/sink"
-    state.merge_batch(r, 0, sink, feeds.LATEST_SCHEMA, catalogue.merge_current)
+    write = lambda: state.append_batch(catalogue.fold_changes(catalogue.applicable_changes(r)), 0, sink)
+    write()
     once = spark_rows(feeds.read_latest_ratings(spark, sink))
-    state.merge_batch(r, 0, sink, feeds.LATEST_SCHEMA, catalogue.merge_current)
+    write()
     assert_same_rows(spark_rows(feeds.read_latest_ratings(spark, sink)), once)
-    assert state.committed_version(spark, sink) == 0
+
+
+def test_newest_batch_wins_and_earlier_files_stay(spark, scratch_dir):
+    sink = f"{scratch_dir}/sink"
+    state.append_batch(spark.createDataFrame([(1, 10), (2, 20)], feeds.COUNTS_SCHEMA), 0, sink)
+    files = set(glob.glob(f"{sink}/*/part-*"))
+    state.append_batch(spark.createDataFrame([(2, 21), (3, 30)], feeds.COUNTS_SCHEMA), 1, sink)
+    assert files < set(glob.glob(f"{sink}/*/part-*"))
+    assert sorted(map(tuple, feeds.read_review_counts(spark, sink).collect())) == [(1, 10), (2, 21), (3, 30)]
 
 
 def test_stream_load_processes_each_line_once(spark, scratch_dir, data_dir):
