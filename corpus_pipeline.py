@@ -38,9 +38,13 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand in an earlier one; those that lose lines and keep too few words for the quality rules go."""
+    """Documents without lines that stand in an earlier one.
+
+    One that loses at least half of its lines and keeps too few words for the quality rules is what remains of a copied page, and goes.
+    """
     words = F.size(F.array_remove(F.split("text", r"[\s\x0B]+"), ""))
-    left = lines.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (words >= outliers.MIN_WORDS))
+    whole = (F.col("n_dropped") == 0) | (words >= outliers.MIN_WORDS) | ((words > 0) & (2 * F.col("n_dropped") < F.col("n_lines")))
+    left = lines.drop_repeated_lines(docs).where(whole)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
