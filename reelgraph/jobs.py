@@ -171,6 +171,11 @@ def duplicate_title_groups(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.duplicate_title_groups(_movies(spark, folder))
 
 
+def merge_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    state = new_state_dir(spark, "merged-titles")
+    return catalogue.merge_duplicate_titles(_movies(spark, folder), _ratings(spark, folder), f"{state}/movie_ids", f"{state}/ratings")
+
+
 def ratings_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.ratings_quality_summary(_ratings(spark, folder), _movies(spark, folder))
 
@@ -293,6 +298,14 @@ def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame
     return graphs.strongly_connected_components(_follows(spark, folder))
 
 
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.core_numbers(_follows(spark, folder))
+
+
+def seed_reach_brokers(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.seed_reach_brokers(_follows(spark, folder))
+
+
 def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.triangle_counts(_follows(spark, folder))
 

@@ -19,8 +19,11 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from reelgraph.functions.columns import delay_days, tsv_line, utc_timestamp_text, valid_iso_date
+from reelgraph.operators.graph import weakly_connected_components
 from reelgraph.operators.relational import latest_row_per_key, lookup_join
 from reelgraph.plans.ratings import one_movie_row_per_id
+from reelgraph.session import cut_lineage
+from reelgraph.sources.sinks import write_table
 from reelgraph.sources.tables import RATINGS_COLUMNS
 from reelgraph.sources.text import parse_movie_lines
 
@@ -196,6 +199,45 @@ def duplicate_title_groups(movies: DataFrame) -> DataFrame:
     )
 
 
+# --- merge_duplicate_titles -------------------------------------------------------------
+
+def canonical_movie_ids(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(movie_id, canonical_id)`` for every id of either table.
+
+    Ids denote one title if a chain of catalogue rows links them in which
+    neighbours share the year and the normalised title. The smallest id of a
+    chain names it; ids without a title stand alone.
+    """
+    titled = movies.select("year", normalised_title("title").alias("norm_title"), "movie_id").where("norm_title != ''").distinct()
+    titled = cut_lineage(titled)
+    first = titled.groupBy("year", "norm_title").agg(F.min("movie_id").alias("first_id"))
+    same = titled["year"].eqNullSafe(first["year"]) & (titled["norm_title"] == first["norm_title"])
+    links = titled.join(first, same).select(F.col("movie_id").alias("src"), F.col("first_id").alias("dst"))
+    alone = movies.select("movie_id").union(ratings.select("movie_id")).distinct().select(F.col("movie_id").alias("src"), F.col("movie_id").alias("dst"))
+    found = weakly_connected_components(links.union(alone).where("src is not null and dst is not null"))
+    return found.select(F.col("id").alias("movie_id"), F.col("component").alias("canonical_id"))
+
+
+def merge_duplicate_titles(movies: DataFrame, ratings: DataFrame, ids_path: str, ratings_path: str) -> DataFrame:
+    """Rating counts and means per title, whatever ids it goes by.
+
+    Writes ``(movie_id, canonical_id)`` to ``ids_path`` and the ratings with
+    their ``canonical_id`` to ``ratings_path``. Returns ``canonical_id,
+    movie_ids, rating_rows, raters, avg_rating``; titles nobody rated have 0 rows.
+    """
+    spark = movies.sparkSession
+    write_table(canonical_movie_ids(movies, ratings), ids_path)
+    ids = spark.read.parquet(ids_path)
+    write_table(lookup_join(ratings, ids, "movie_id", on_orphan="keep"), ratings_path)
+    rated = spark.read.parquet(ratings_path).groupBy("canonical_id").agg(
+        F.count(F.lit(1)).alias("rating_rows"), F.count_distinct("user_id").alias("raters"), F.avg("rating").alias("avg_rating")
+    )
+    titles = ids.groupBy("canonical_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
+    return titles.join(rated, "canonical_id", "left").select(
+        "canonical_id", "movie_ids", F.coalesce("rating_rows", F.lit(0)).alias("rating_rows"), F.coalesce("raters", F.lit(0)).alias("raters"), "avg_rating"
+    )
+
+
 # --- ratings_quality_summary ------------------------------------------------------------
 
 def ratings_quality_summary(ratings: DataFrame, movies: DataFrame, late_after_days: float = 2.0) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.operators import graph as G
+from reelgraph.operators import structure
 from reelgraph.operators.relational import top_k, top_k_per_group
 from reelgraph.session import new_state_dir
 from reelgraph.sources.tables import edges
@@ -185,6 +186,20 @@ def strongly_connected_components(follows: DataFrame) -> DataFrame:
     return G.strongly_connected_components(edges(follows))
 
 
+def core_numbers(follows: DataFrame) -> DataFrame:
+    """``(id, core, neighbours)``: how deep each user sits in the densely connected core, direction ignored."""
+    return structure.core_numbers(edges(follows))
+
+
+def seed_reach_brokers(follows: DataFrame, seeds: Sequence[int] = SEEDS, max_hops: int = MAX_HOPS) -> DataFrame:
+    """``(id, distance, carried)``: the users through whom the reach of the seeds passes.
+
+    ``carried`` is the number of farther users, within ``max_hops``, whose
+    shortest follow chains run through the user, each counted by the share of its chains.
+    """
+    return structure.shortest_path_shares(edges(follows), hop_distances(follows, seeds, max_hops))
+
+
 def triangle_counts(follows: DataFrame) -> DataFrame:
     return G.triangle_counts(edges(follows))
 
