@@ -8,7 +8,7 @@ checkpointed between rounds.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,27 +18,37 @@ from reelgraph.operators.graph import both_directions, partitioned_edges, simple
 from reelgraph.session import cut_lineage
 
 
-def _cores_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(id, core)`` of a small table of edges in both directions, by removing the vertex of least degree again and again."""
-    joined: dict[int, list[int]] = {}
-    for batch in batches:
-        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
-            joined.setdefault(a, []).append(b)
-    degree = {v: len(others) for v, others in joined.items()}
-    waiting = [(d, v) for v, d in degree.items()]
-    heapq.heapify(waiting)
-    core: dict[int, int] = {}
-    level = 0
-    while waiting:
-        d, v = heapq.heappop(waiting)
-        if v in core or d != degree[v]:
-            continue
-        core[v] = level = max(level, d)
-        for other in joined[v]:
-            if other not in core:
-                degree[other] -= 1
-                heapq.heappush(waiting, (degree[other], other))
-    yield pa.record_batch([pa.array(core.keys(), pa.int64()), pa.array(core.values(), pa.int32())], ["id", "core"])
+def _peeled_cores(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``(id, core)`` of the sources of a small edge table, by removing the vertex of least degree again and again.
+
+    No core is below ``least``. Edges whose ``dst`` is null lead to vertices that outlast all sources.
+    """
+
+    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, list[int]] = {}
+        degree: dict[int, int] = {}
+        for batch in batches:
+            for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+                degree[a] = degree.get(a, 0) + 1
+                others = joined.setdefault(a, [])
+                if b is not None:
+                    others.append(b)
+        waiting = [(d, v) for v, d in degree.items()]
+        heapq.heapify(waiting)
+        core: dict[int, int] = {}
+        level = least
+        while waiting:
+            d, v = heapq.heappop(waiting)
+            if v in core or d != degree[v]:
+                continue
+            core[v] = level = max(level, d)
+            for other in joined[v]:
+                if other not in core:
+                    degree[other] -= 1
+                    heapq.heappush(waiting, (degree[other], other))
+        yield pa.record_batch([pa.array(core.keys(), pa.int64()), pa.array(core.values(), pa.int32())], ["id", "peeled"])
+
+    return peel
 
 
 def core_numbers(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
@@ -48,38 +58,40 @@ def core_numbers(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
     round, the greatest h for which h neighbours have at least h (Lü et al.,
     "The H-index of a network node", 2016). Values only fall, and once none
     does they are the core numbers. Neighbours are counted per value before they
-    are ranked, so a hub brings one row for each distinct value. Long chains take
-    a round for every few of their vertices. A graph of at most ``in_memory``
-    undirected edges is solved by one task. Vertices joined to no other have core 0.
+    are ranked, so a hub brings one row for each distinct value.
+
+    Values above all that fell in a round, and those up to the least one that
+    they fell to, are final. Once the others have at most ``in_memory`` edges,
+    one task finishes them, as a long chain would take a round for each of its
+    vertices. Vertices joined to no other have core 0.
     """
-    pairs = cut_lineage(undirected_simple_edges(edges))
-    both = both_directions(pairs)
+    both = both_directions(cut_lineage(undirected_simple_edges(edges)))
     degrees = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
-    if pairs.count() <= in_memory:
-        cores = both.coalesce(1).mapInArrow(_cores_in_memory, "id bigint, core int")
-    else:
-        cores = _settled_cores(both, degrees)
-    found = degrees.join(cores, "id")
-    return vertex_ids(edges).join(found, "id", "left").select(
-        "id", F.coalesce("core", F.lit(0)).cast("int").alias("core"), F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours")
-    )
-
-
-def _settled_cores(both: DataFrame, degrees: DataFrame) -> DataFrame:
-    state = cut_lineage(degrees.select("id", F.col("neighbours").cast("int").alias("core")))
-    total = state.agg(F.sum("core")).first()[0]
+    state = cut_lineage(degrees.withColumn("core", F.col("neighbours").cast("int")))
     both = partitioned_edges(both, "dst")
     highest = Window.partitionBy("src").orderBy(F.desc("core"))
+    least, most = 0, state.agg(F.max("core")).first()[0]
     try:
-        while True:
-            held = both.join(state.withColumnRenamed("id", "dst"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
-            ranked = held.withColumn("n", F.sum("n").over(highest))
-            state = cut_lineage(ranked.groupBy(F.col("src").alias("id")).agg(F.max(F.least(F.col("core"), F.col("n"))).cast("int").alias("core")))
-            before, total = total, state.agg(F.sum("core")).first()[0]
-            if total == before:
-                return state
+        while most is not None:
+            is_open = (F.col("core") > least) & (F.col("core") <= most)
+            if (state.where(is_open).agg(F.sum("neighbours")).first()[0] or 0) <= 2 * in_memory:
+                sources = state.where(is_open).select(F.col("id").alias("src"))
+                targets = state.where(F.col("core") > least).select(F.col("id").alias("dst"), is_open.alias("open"))
+                left = both.join(sources, "src").join(targets, "dst").select("src", F.when(F.col("open"), F.col("dst")).alias("dst"))
+                peeled = left.repartition(1).mapInArrow(_peeled_cores(least), "id bigint, peeled int")
+                final = F.when(is_open, F.coalesce("peeled", F.lit(least))).otherwise(F.col("core"))
+                state = cut_lineage(state.join(peeled, "id", "left").select("id", "neighbours", final.alias("core")))
+                break
+            held = both.join(state.select(F.col("id").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
+            ranked = held.withColumn("n", F.sum("n").over(highest)).groupBy(F.col("src").alias("id"))
+            new = ranked.agg(F.max(F.least(F.col("core"), F.col("n"))).cast("int").alias("core"))
+            state = cut_lineage(state.select("id", "neighbours", F.col("core").alias("before")).join(new, "id"))
+            least, most = state.where("core < before").agg(F.min("core"), F.max("before")).first()
     finally:
         both.unpersist()
+    return vertex_ids(edges).join(state, "id", "left").select(
+        "id", F.coalesce("core", F.lit(0)).cast("int").alias("core"), F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours")
+    )
 
 
 def shortest_path_shares(edges: DataFrame, distances: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _plain_cores(edges):
         core.update(dict.fromkeys(left, k))
 
 
-@pytest.mark.parametrize("in_memory", [0, 100_000])
+@pytest.mark.parametrize("in_memory", [0, 30, 150, 100_000])
 def test_core_numbers_equal_repeated_removal(spark, in_memory):
     # A dense part, a chain that hangs off it, a user who follows only themself and repeated edges.
     pairs = _random_edges(3, 60, 400) + [(i, i + 1) for i in range(59, 75)] + [(99, 99), (1, 2), (1, 2), (2, 1)]
