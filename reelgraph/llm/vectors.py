@@ -4,7 +4,8 @@ Vectors are lifted by one dimension so that the largest inner product becomes
 the smallest distance. Centroids are fitted on a bounded sample; every vector is
 posted to the list of its nearest centroid, and those near a border to several.
 A query finds its centroids by walking a neighbour graph in memory and reads the
-lists whose centroid is not much farther than the nearest one. How many lists
+lists whose centroid is not much farther than the nearest one. The nearest few
+come first: what they hold sets a score that items of the others must reach. How many lists
 that takes depends on the table's size and on how its vectors are spread, so it
 is measured: some queries are also answered exactly, over all vectors, and the
 number grows until their neighbours are found. Lists above the block size are
@@ -30,6 +31,8 @@ BLOCK = 4096
 REPLICAS, REPLICA_RATIO = 4, 1.10
 #: The same for the lists that a query reads, before recall is measured.
 PROBES, PROBE_RATIO = 16, 1.6
+#: Of these, the nearest ones that are scored first.
+FIRST_LISTS = 3
 #: Queries that are also answered exactly, and the share of their neighbours that must be found.
 MEASURED, RECALL = 256, 0.95
 NEIGHBOURS, BEAM = 16, 32
@@ -218,12 +221,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
                     v = np.stack(part["v"].to_numpy())
                     ids, far = graph.search(lift_query(v) if is_query else lift(v, longest), lists, max(BEAM, 2 * lists))
                     row, slot = np.nonzero(near_lists(far, ratio))
-                    yield pd.DataFrame({"item": part["item"].to_numpy()[row], "v": part["v"].to_numpy()[row], "list": ids[row, slot]})
+                    yield pd.DataFrame({"item": part["item"].to_numpy()[row], "v": part["v"].to_numpy()[row], "list": ids[row, slot], "nth": slot})
 
         return run
 
-    shape = "item bigint, v array<double>, list bigint"
-    posted = stage_table(items.select("item", "v").mapInPandas(post(REPLICAS, REPLICA_RATIO, False), shape), "postings")
+    shape = "item bigint, v array<double>, list bigint, nth bigint"
+    posted = stage_table(items.select("item", "v").mapInPandas(post(REPLICAS, REPLICA_RATIO, False), shape).drop("nth"), "postings")
     # Equal query vectors are searched once, under their smallest id.
     query_items = asked.groupBy("key", "v").agg(F.min("vec_id").alias("item")).select("item", "v", "key")
     query_items = stage_table(query_items, "query-vectors")
@@ -237,18 +240,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
     reach = lists_to_read(CentroidGraph(centroids), lift_query(asking), wanted, probes) if len(wanted) else (probes, PROBE_RATIO)
     routed = stage_table(query_items.select("item", "v").mapInPandas(post(*reach, True), shape), "routes")
 
-    # Lists and their queries in blocks of bounded size: one row of counts for each centroid.
-    blocks = lambda t, name: t.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    sizes = F.broadcast(blocks(posted, "parts").join(blocks(routed, "query_parts"), "list"))
-    spread = lambda t, own, other: (
-        t.join(sizes, "list")
-        .withColumn("a", F.pmod(F.xxhash64("item"), F.col(own)).cast("int"))
-        .withColumn("b", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-    )
-    left = spread(posted, "parts", "query_parts").select("list", F.col("a").alias("part"), F.col("b").alias("query_part"), "item", "v")
-    right = spread(routed, "query_parts", "parts").select("list", F.col("b").alias("part"), F.col("a").alias("query_part"), "item", "v")
-
     def score(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        """The ``k + 1`` best items of a block for each query, without those below the query's ``least``."""
         if block.empty or asking.empty:
             return pd.DataFrame({"query": [], "item": [], "score": []})
         block = block.sort_values("item")
@@ -258,16 +251,37 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, probes:
             part = asking.iloc[i : i + 512]
             scores = np.stack(part["v"].to_numpy()) @ v.T
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            out.append(pd.DataFrame({
-                "query": np.repeat(part["item"].to_numpy(), best.shape[1]),
-                "item": ids[best].reshape(-1),
-                "score": np.take_along_axis(scores, best, 1).reshape(-1),
-            }))
+            scores = np.take_along_axis(scores, best, 1)
+            least = part["least"].to_numpy()[:, None]
+            row, slot = np.nonzero(scores >= least - 1e-12 * np.abs(least))  # the order of a sum may change its last digit
+            out.append(pd.DataFrame({"query": part["item"].to_numpy()[row], "item": ids[best[row, slot]], "score": scores[row, slot]}))
         return pd.concat(out)
 
-    keys = ["list", "part", "query_part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(score, "query bigint, item bigint, score double")
-    found = found.groupBy("query", "item").agg(F.max("score").alias("score"))
+    def scored(routes: DataFrame) -> DataFrame:
+        """``(query, item, score)`` over the lists of ``routes``, in blocks of bounded size."""
+        # One row of counts for each centroid.
+        blocks = lambda t, name: t.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+        sizes = F.broadcast(blocks(posted, "parts").join(blocks(routes, "query_parts"), "list"))
+        spread = lambda t, own, other: (
+            t.join(sizes, "list")
+            .withColumn("a", F.pmod(F.xxhash64("item"), F.col(own)).cast("int"))
+            .withColumn("b", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+        left = spread(posted, "parts", "query_parts").select("list", F.col("a").alias("part"), F.col("b").alias("query_part"), "item", "v")
+        right = spread(routes, "query_parts", "parts").select("list", F.col("b").alias("part"), F.col("a").alias("query_part"), "item", "v", "least")
+        keys = ["list", "part", "query_part"]
+        found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(score, "query bigint, item bigint, score double")
+        return found.groupBy("query", "item").agg(F.max("score").alias("score"))
+
+    # The score that a query's last neighbour has after the first lists is one that all better items reach.
+    first = stage_table(scored(routed.where(F.col("nth") < FIRST_LISTS).withColumn("least", F.lit(-np.inf))), "first-scores")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    least = first.withColumn("n", place).where(F.col("n") <= k + 1).groupBy(F.col("query").alias("item")).agg(
+        F.min(F.when(F.col("n") == k + 1, F.col("score"))).alias("least")
+    )
+    later = routed.where(F.col("nth") >= FIRST_LISTS).join(stage_table(least, "least-scores"), "item", "left")
+    later = later.withColumn("least", F.coalesce("least", F.lit(-np.inf)))
+    found = first.union(scored(later)).groupBy("query", "item").agg(F.max("score").alias("score"))
     order = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
     top = found.withColumnRenamed("item", "vec_id").withColumn("n", F.row_number().over(order("query"))).where(F.col("n") <= k + 1)
     same = members.select(F.col("vec_id").alias("other"), "key", "v")
