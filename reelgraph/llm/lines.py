@@ -71,8 +71,11 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if not lines:
             continue
         nodes = np.array([xxhash.xxh64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines], np.uint64)
-        signed = np.array([len(x) >= SIGNED_CHARS for x in lines])
-        long = [x for x in lines if len(x) >= SIGNED_CHARS]
+        # One signature for all repeats of a line in the block.
+        signed = np.zeros(len(lines), bool)
+        signed[np.unique(nodes, return_index=True)[1]] = True
+        signed &= np.array([len(x) >= SIGNED_CHARS for x in lines])
+        long = [lines[i] for i in np.flatnonzero(signed)]
         bands = band_hashes(_line_signatures(long), BAND_ROWS) if long else np.zeros((0, BANDS), np.int64)
         ends = np.cumsum([0, *(signed * BANDS)]).astype(np.int32)
         yield pa.record_batch(

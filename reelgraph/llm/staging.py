@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from reelgraph.session import new_state_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     Later steps then neither repeat the work behind ``df`` nor depend on the
-    executors that did it.
+    executors that did it. What was shuffled for the table is removed once it is
+    written, so that a job of many steps holds the shuffles of one at a time.
     """
-    path = new_state_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_state_dir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def has_unique_ids(docs: DataFrame) -> bool:
