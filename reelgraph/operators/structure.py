@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.operators.graph import both_directions, partitioned_edges, simple_edges, undirected_simple_edges, vertex_ids
-from reelgraph.session import cut_lineage
+from reelgraph.session import cut_lineage, cut_measured
 
 
 def _peeled_cores(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -60,6 +60,11 @@ def core_numbers(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
     does they are the core numbers. Neighbours are counted per value before they
     are ranked, so a hub brings one row for each distinct value.
 
+    Each vertex also keeps how many neighbours back its value, that is, have at
+    least the same. Those that fell tell their neighbours, and only a vertex with too
+    few backers left looks at its neighbours again, so that a late round costs
+    as much as the few vertices that it changes.
+
     Values above all that fell in a round, and those up to the least one that
     they fell to, are final. Once the others have at most ``in_memory`` edges,
     one task finishes them, as a long chain would take a round for each of its
@@ -67,9 +72,10 @@ def core_numbers(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
     """
     both = both_directions(cut_lineage(undirected_simple_edges(edges)))
     degrees = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
-    state = cut_lineage(degrees.withColumn("core", F.col("neighbours").cast("int")))
+    state = cut_measured(degrees.select("id", "neighbours", F.col("neighbours").cast("int").alias("core"), F.lit(0).cast("bigint").alias("backers")))
     both = partitioned_edges(both, "dst")
-    highest = Window.partitionBy("src").orderBy(F.desc("core"))
+    highest = Window.partitionBy("id").orderBy(F.desc("core"))
+    touched = state.select("id", "core", "backers")
     least, most = 0, state.agg(F.max("core")).first()[0]
     try:
         while most is not None:
@@ -80,13 +86,28 @@ def core_numbers(edges: DataFrame, in_memory: int = 100_000) -> DataFrame:
                 left = both.join(sources, "src").join(targets, "dst").select("src", F.when(F.col("open"), F.col("dst")).alias("dst"))
                 peeled = left.repartition(1).mapInArrow(_peeled_cores(least), "id bigint, peeled int")
                 final = F.when(is_open, F.coalesce("peeled", F.lit(least))).otherwise(F.col("core"))
-                state = cut_lineage(state.join(peeled, "id", "left").select("id", "neighbours", final.alias("core")))
+                state = cut_measured(state.join(peeled, "id", "left").select("id", "neighbours", final.alias("core")))
                 break
-            held = both.join(state.select(F.col("id").alias("dst"), "core"), "dst").groupBy("src", "core").agg(F.count(F.lit(1)).alias("n"))
-            ranked = held.withColumn("n", F.sum("n").over(highest)).groupBy(F.col("src").alias("id"))
-            new = ranked.agg(F.max(F.least(F.col("core"), F.col("n"))).cast("int").alias("core"))
-            state = cut_lineage(state.select("id", "neighbours", F.col("core").alias("before")).join(new, "id"))
-            least, most = state.where("core < before").agg(F.min("core"), F.max("before")).first()
+            # Edges lie both ways, so those that end in a vertex name all its neighbours.
+            unbacked = touched.where("backers < core").select(F.col("id").alias("dst"))
+            asked = both.join(unbacked, "dst").select(F.col("dst").alias("id"), "src")
+            held = asked.join(state.select(F.col("id").alias("src"), "core"), "src").groupBy("id", "core").agg(F.count(F.lit(1)).alias("n"))
+            held = held.withColumn("n", F.sum("n").over(highest))
+            # Of the values that give the same h, the one with most neighbours counts all that have at least h.
+            best = held.groupBy("id").agg(F.max(F.struct(F.least("core", "n").cast("int").alias("h"), "n")).alias("best"))
+            new = best.select("id", F.col("best.h").alias("new"), F.col("best.n").alias("left"))
+            new = new.unionByName(touched.where("backers >= core").select("id", F.col("core").alias("new"), F.col("backers").alias("left")))
+            state = cut_measured(
+                state.join(new, "id", "left").select(
+                    "id", "neighbours", F.coalesce("new", "core").alias("core"), F.coalesce("left", "backers").alias("backers"), F.col("core").alias("before")
+                )
+            )
+            fell = state.where("core < before")
+            least, most = fell.agg(F.min("core"), F.max("before")).first()
+            told = both.join(fell.select(F.col("id").alias("dst"), F.col("core").alias("low"), F.col("before").alias("high")), "dst")
+            told = told.select(F.col("src").alias("id"), "low", "high").join(state.select("id", "core", "backers"), "id")
+            lost = told.where("low < core and core <= high").groupBy("id", "core", "backers").agg(F.count(F.lit(1)).alias("n"))
+            touched = cut_measured(lost.select("id", "core", (F.col("backers") - F.col("n")).alias("backers")))
     finally:
         both.unpersist()
     return vertex_ids(edges).join(state, "id", "left").select(

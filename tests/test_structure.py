@@ -45,6 +45,12 @@ def test_core_numbers_equal_repeated_removal(spark, in_memory):
         assert {tuple(r) for r in found} == _plain_cores(pairs)
 
 
+def test_core_numbers_of_a_long_chain_end_after_many_rounds(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(70)], "src bigint, dst bigint")
+    found = core_numbers(edges, in_memory=0).collect()
+    assert {tuple(r) for r in found} == {(i, 1, 1 if i in (0, 70) else 2) for i in range(71)}
+
+
 @pytest.mark.parametrize("in_memory", [0, 100_000])
 def test_core_numbers_without_edges(spark, in_memory):
     assert core_numbers(spark.createDataFrame([], "src bigint, dst bigint"), in_memory).collect() == []
