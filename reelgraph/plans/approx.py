@@ -8,6 +8,8 @@ costs no more shuffle than any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,13 @@ from reelgraph.sources.tables import RATINGS_COLUMNS
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(movie_id, raters)``: HyperLogLog estimate of distinct non-null raters."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
+    """``(movie_id, raters)``: HyperLogLog estimate of distinct non-null raters.
+
+    ``rsd`` is the relative standard error. A sketch grows with the raters it has seen, up to
+    its full size, so a catalogue of many little-rated movies takes little memory.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).alias("raters"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators.graph import bfs_distances, standard_pagerank, weakly_connected_components
 from reelgraph.plans.activity import rater_sessions
-from reelgraph.plans.approx import stratified_rating_sample
+from reelgraph.plans.approx import approx_distinct_raters, stratified_rating_sample
 from reelgraph.plans.learned import fit_biases
 from reelgraph.sources.sinks import report_lines
 from reelgraph.sources.text import parse_follow_lines, parse_movie_lines
@@ -73,3 +73,13 @@ def test_unfinished_rounds_raise(spark):
     ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 1), (2, 1, 4)], "movie_id bigint, user_id bigint, rating int")
     with pytest.raises(RuntimeError, match="biases"):
         fit_biases(ratings, max_rounds=1)
+
+
+def test_rater_sketches_start_small(spark):
+    rows = spark.range(30_000).select((F.col("id") % 3000).alias("movie_id"), F.when(F.col("id") >= 3000, F.col("id")).alias("user_id"))
+    rows = rows.union(spark.createDataFrame([(-1, None)], "movie_id bigint, user_id bigint"))
+    found = approx_distinct_raters(rows)
+    # A sketch of fixed size stands in the plan as more than a thousand columns for each movie.
+    assert "MS[" not in found._jdf.queryExecution().executedPlan().toString()
+    raters = {r["movie_id"]: r["raters"] for r in found.collect()}
+    assert raters == {-1: 0} | dict.fromkeys(range(3000), 9)
