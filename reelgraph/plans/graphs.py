@@ -163,14 +163,12 @@ def follow_suggestions(follows: DataFrame, k: int = 10) -> DataFrame:
 
     Score is the number of distinct followed accounts that follow the
     candidate. Candidates already followed, and the user itself, are excluded.
-    Paths are counted per (user, candidate) with a partial aggregation, and
-    only the best ``k`` per user leave each partition.
+    Only the best ``k`` per user leave each partition.
     """
     s = G.simple_edges(edges(follows))
     first = s.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
     second = s.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id"))
-    paths = first.join(second, "via").where(F.col("candidate_id") != F.col("user_id"))
-    scored = paths.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("score"))
+    scored = G.two_hop_pairs(first, second, F.count(F.lit(1)).alias("score"))
     known = s.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
     fresh = scored.join(known, ["user_id", "candidate_id"], "left_anti")
     best = top_k_per_group(fresh, "user_id", [F.col("score").desc(), F.col("candidate_id").asc()], k)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reelgraph.operators.graph import bfs_distances, standard_pagerank, weakly_connected_components
+from reelgraph.operators.graph import bfs_distances, standard_pagerank, two_hop_pairs, weakly_connected_components
 from reelgraph.plans.activity import rater_sessions
 from reelgraph.plans.approx import approx_distinct_raters, stratified_rating_sample
 from reelgraph.plans.learned import fit_biases
@@ -83,3 +83,13 @@ def test_rater_sketches_start_small(spark):
     assert "MS[" not in found._jdf.queryExecution().executedPlan().toString()
     raters = {r["movie_id"]: r["raters"] for r in found.collect()}
     assert raters == {-1: 0} | dict.fromkeys(range(3000), 9)
+
+
+def test_tasks_follow_the_two_hop_paths(spark):
+    # Account 0 is followed by 30 and follows 20: 600 paths from 50 edges.
+    first = spark.createDataFrame([(u, 0) for u in range(1, 31)] + [(1, 50)], "user_id bigint, via bigint")
+    second = spark.createDataFrame([(0, c) for c in range(21, 41)] + [(50, 40)], "via bigint, candidate_id bigint")
+    found = two_hop_pairs(first, second, F.count(F.lit(1)).alias("n"), per_task=20)
+    assert found.rdd.getNumPartitions() == 31
+    want = {(u, c): 1 for u in range(1, 31) for c in range(21, 41) if u != c} | {(1, 40): 2}
+    assert {(r["user_id"], r["candidate_id"]): r["n"] for r in found.collect()} == want
