@@ -10,6 +10,7 @@ between the two components, were found unlike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from reelgraph.llm.staging import stage_table
 BLOCK = 200
 #: Buckets beyond a block get new heads while this share of the comparisons finds a link.
 WORTHWHILE = 0.1
+#: Links that one task joins.
+LINKS = 500_000
 #: Shingles that a block of comparisons looks at in one step.
 STEP = 20_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -134,6 +137,13 @@ def _links_between_components(items: DataFrame, texts: DataFrame, shingles: Call
     return placed.groupBy("band", "row", "column").applyInArrow(compare, "id bigint, rep bigint")
 
 
+def _different_buckets(items: DataFrame) -> DataFrame:
+    """One ``band`` of all those that hold the same items; ``items`` has each ``id, band`` once."""
+    same = [F.count(F.lit(1)).alias("n"), F.min("id").alias("a"), F.max("id").alias("b")]
+    same += [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"h{seed}") for seed in (0, 1)]
+    return items.groupBy("band").agg(*same).groupBy("n", "a", "b", "h0", "h1").agg(F.min("band").alias("band")).select("band")
+
+
 def similar_classes(
     banded: DataFrame,
     fetch_texts: Callable[[DataFrame], DataFrame],
@@ -149,6 +159,8 @@ def similar_classes(
     shared = entries.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("band")
     # Tables that are joined by bucket are written first, so that a bucket with very many items can be split.
     items = stage_table(entries.join(stage_table(shared, "buckets"), "band").distinct(), "candidates")
+    # Near copies agree in many bands. Of buckets with the same items, one is enough.
+    items = stage_table(items.join(_different_buckets(items), "band", "left_semi"), "candidates-once")
     texts = stage_table(fetch_texts(items.select("id").distinct()), "candidate-texts")
     items, joined, turn = items.withColumn("component", F.col("id")), None, 0
     compared = items
@@ -206,17 +218,21 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for linked items other than the smallest of their component, which names it.
 
-    ``joined``: an earlier result that ``links`` are added to. Every round brings
-    all links of an item into one partition and joins what is linked there. It
-    ends when a round finds that all links led straight to an item that is the
-    smallest of its component.
+    ``joined``: an earlier result that ``links`` are added to. First every task
+    joins the links that it reads, about ``LINKS``, into trees. If that took more
+    than one task, every round brings all links of an item into one partition and
+    joins what is linked there. It ends when a round finds that all links led
+    straight to an item that is the smallest of its component.
     """
-    links = links.select("id", "rep")
+    links = stage_table(links.select("id", "rep"), "all-links")
     if joined is not None:
         links = links.union(joined.select("id", F.col("component").alias("rep")))
     found = "id bigint, rep bigint, own boolean, at_rest boolean"
+    tasks = max(1, math.ceil(links.count() / LINKS))
     # An item may be linked through many buckets; what follows needs no more than a tree.
-    links = stage_table(links.repartition("id").mapInArrow(_local_roots, found).select("id", "rep"), "link-trees")
+    links = stage_table(links.coalesce(tasks).mapInArrow(_local_roots, found).select("id", "rep"), "link-trees")
+    if tasks == 1:
+        return links.select("id", F.col("rep").alias("component"))
     while True:
         both = links.select(F.explode(F.array(F.struct("id", "rep"), F.struct(F.col("rep").alias("id"), F.col("id").alias("rep")))).alias("link"))
         roots = both.select("link.*").repartition("id").mapInArrow(_local_roots, found)

@@ -78,6 +78,30 @@ def test_near_copies_of_odd_documents(odd_documents, no_documents):
     assert near_dedup.near_duplicates(no_documents).count() == 0
 
 
+def test_components_need_no_more_rows_than_links(spark, monkeypatch):
+    """Many items that are all linked to the same few others, whatever the number of partitions."""
+    staged = {}
+
+    def stage(df, name):
+        out = real(df, name)
+        staged[name] = max(staged.get(name, 0), out.count())
+        return out
+
+    real = similarity.stage_table
+    monkeypatch.setattr(similarity, "stage_table", stage)
+    links = spark.createDataFrame([(1000 + i, i % 40) for i in range(400)] + [(1000 + i, (i + 1) % 40) for i in range(400)], "id bigint, rep bigint")
+    for most in (similarity.LINKS, 300):
+        monkeypatch.setattr(similarity, "LINKS", most)
+        rows = similarity.components(links.repartition(30)).collect()
+        assert {r["id"]: r["component"] for r in rows} == {i: 0 for i in [*range(1, 40), *range(1000, 1400)]} and len(rows) == 439
+        assert staged["link-trees"] <= 800
+
+
+def test_buckets_with_the_same_items_are_compared_once(spark):
+    items = spark.createDataFrame([(i, b) for b in (5, 6, 7) for i in (1, 2, 3)] + [(1, 8), (2, 8), (4, 9), (3, 9)], "id bigint, band bigint")
+    assert sorted(r["band"] for r in similarity._different_buckets(items).collect()) == [5, 8, 9]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(500)] + [(1000, 900)], "id bigint, rep bigint")
     found = similarity.components(links.repartition(7))
