@@ -8,6 +8,7 @@ pointer jumping, reaches the true records and no others.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from reelgraph.llm.staging import stage_table
 
 MAGIC = b"WARC/1.1\r\n"
 GAP = "\r\n\r\n"
+GZIPPED = b"\x1f\x8b"
 #: Equal payloads of at least so many bytes are stored once.
 LEAST_SHARED_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
@@ -33,7 +35,7 @@ def _one_line(c) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, fetched_at: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write one record for each row of ``pages`` (``page_id, url, html``) to new archives in ``folder``.
+    """Write one record for each row of ``pages`` (``page_id, url, html``) to new gzipped archives in ``folder``.
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES``, the row with the
     smallest id is stored in full and the others refer to it. A null html is an
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: str = "1970-01-01T
     total = keyed.agg(F.sum(F.col("bytes") + 500).alias("n")).first()["n"] or 0
     records = keyed.join(shared, "digest", "left").select(F.concat(head, payload).alias("record"))
     # Each record ends with two line breaks, which the text writer adds.
-    records.repartition(total // archive_bytes + 1).write.option("lineSep", GAP).text(folder)
+    records.repartition(total // archive_bytes + 1).write.option("lineSep", GAP).option("compression", "gzip").text(folder)
 
 
 def candidate_links(archive: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +112,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             archive = content.as_buffer().to_pybytes()
+            if archive.startswith(GZIPPED):
+                archive = gzip.decompress(archive)
             starts, ends = candidate_links(archive)
             rows = []
             for at, end in zip(*(x[reachable_records(starts, ends)].tolist() for x in (starts, ends))):
@@ -125,7 +129,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The verified records of all archives in ``folder``, as ``(fields, payload)``.
+    """The verified records of all archives in ``folder``, gzipped or not, as ``(fields, payload)``.
 
     One task reads an archive, so archives should stay far below 2 GB; the
     writer sees to that.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -124,6 +125,18 @@ def test_repeated_rows_are_turns_of_their_own(spark):
     assert digest["n_turns"] == 3 and digest["turns_sha256"] == hashlib.sha256(b"user\na\nuser\na\nassistant\n\n").hexdigest()
 
 
+def test_archives_take_less_room_than_their_pages(spark, scratch_dir):
+    pages = [(i, "http://a.example/", f"<p>page {i}</p>" + "<li>one more line</li>" * 200) for i in range(50)]
+    folder = f"{scratch_dir}/small-archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    assert sum(r["length"] for r in files.select("length").collect()) < sum(len(html) for *_, html in pages) / 4
+    plain = f"{scratch_dir}/plain-archives"
+    spark.createDataFrame([(gzip.decompress(r["content"]).decode(),) for r in files.select("content").collect()], "value string").write.option("lineSep", "\r\n").text(plain)
+    for at in (folder, plain):
+        assert sorted((r["page_id"], r["payload_bytes"]) for r in warc.record_report(warc.read_archives(spark, at)).collect()) == [(i, len(html)) for i, _, html in pages]
+
+
 def test_archives_return_every_page(spark, scratch_dir):
     # Made-up payloads, one with a whole record inside.
     fake = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
