@@ -131,6 +131,17 @@ def test_personalized_pagerank_matches_linear_solve(spark, data_dir):
     assert all(got[k] == pytest.approx(want[k], rel=1e-6) for k in got)
 
 
+def test_personalized_pagerank_leaves_out_what_the_seeds_do_not_reach(spark, monkeypatch):
+    # Made-up users: 1 leads to 2 and 3; 7, 8 and 9 follow them or one another, but nobody leads there.
+    pairs = [(1, 2), (1, 2), (2, 3), (3, 1), (2, 4), (7, 1), (7, 8), (8, 9), (9, 7)]
+    packed, blocks = [], G.matrix_blocks
+    monkeypatch.setattr(G, "matrix_blocks", lambda entries, places: packed.append(entries.count()) or blocks(entries, places))
+    got = as_dict(G.personalized_pagerank(spark.createDataFrame(pairs, "src bigint, dst bigint"), [1, 4]), v="rank")
+    want = _dense([(b, a) for a, b in pairs], restart={1: 0.5, 4: 0.5})
+    assert packed == [4]
+    assert got == pytest.approx({k: v for k, v in want.items() if v > 1e-12}, rel=1e-6)
+
+
 def _components(pairs):
     parent = {}
 
